@@ -12,11 +12,15 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Packages whose folders hold a ``.sql`` file beside the code of each report.
+SQL_PACKAGES = ("tillroll.sources", "tillroll.operators", "tillroll.plans")
+
+
 def oracle_queries() -> dict[str, str]:
-    """Report name to SQL text, for every ``.sql`` file in ``tillroll/plans/sql``."""
-    folder = resources.files("tillroll.plans") / "sql"
-    return {
-        item.name[: -len(".sql")]: item.read_text(encoding="utf-8")
-        for item in sorted(folder.iterdir(), key=lambda p: p.name)
-        if item.name.endswith(".sql")
-    }
+    """Report name to SQL text, for every ``.sql`` file beside the report code."""
+    found: dict[str, str] = {}
+    for package in SQL_PACKAGES:
+        for item in sorted(resources.files(package).iterdir(), key=lambda p: p.name):
+            if item.name.endswith(".sql"):
+                found[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return found

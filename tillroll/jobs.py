@@ -8,14 +8,20 @@ lazy result. Jobs that also write (exports, clean tables, the stream) keep their
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.delivery import delivery_status as _delivery_status
 from tillroll.operators.lines import order_lines, sales_lines as _sales_lines
 from tillroll.operators.sequence import purchase_sequence as _purchase_sequence
-from tillroll.plans import customers, delivery, geography, overview, revenue
+from tillroll.plans import customers, delivery, exports, geography, overview, review, revenue
+from tillroll.session import work_dir
+from tillroll.sources import load
 from tillroll.sources.store import delivery_scan as _delivery_scan
-from tillroll.sources.store import load_store
+from tillroll.sources.store import load_store, table_path
+from tillroll.streaming.revenue import read_monthly_revenue, start_monthly_revenue_stream
 
 
 def _store(spark: SparkSession, tables_dir: str):
@@ -238,3 +244,48 @@ def state_store_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overview.monthly_kpis(_store(spark, tables_dir))
+
+
+# Jobs that write. Their files go under the session's shared work folder, one folder per job
+# and input, so runs over different table folders never mix.
+
+
+def _output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{tag}"
+
+
+def cohort_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the Corporate first-order cohort as a CSV report and return its rows."""
+    path = _output_dir(spark, "cohort_export", tables_dir) + "/report"
+    return exports.cohort_export(_store(spark, tables_dir), path, segment="Corporate")
+
+
+def store_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean tables and a quarantine; return the counts per table."""
+    return load.store_load(spark, tables_dir, _output_dir(spark, "store_load", tables_dir))
+
+
+def business_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every report as a named table; return each report's row count."""
+    out = _output_dir(spark, "business_review", tables_dir)
+    return review.business_review(_store(spark, tables_dir), out)
+
+
+def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order lines into revenue by month until caught up; return the result.
+
+    Progress is kept per input folder, so a rerun resumes where the last one stopped.
+    """
+    base = _output_dir(spark, "monthly_revenue_stream", tables_dir)
+    store = _store(spark, tables_dir)
+    query = start_monthly_revenue_stream(
+        spark,
+        table_path(tables_dir, "store_carts"),
+        store.products,
+        store.delivery,
+        output_path=f"{base}/result",
+        checkpoint_path=f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_monthly_revenue(spark, f"{base}/result")

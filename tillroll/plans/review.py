@@ -64,7 +64,7 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
 }
 
 
-def business_review(store: Store, out_dir: str, parallel: int = 4) -> DataFrame:
+def business_review(store: Store, out_dir: str, parallel: int = 8) -> DataFrame:
     """Write each report to ``<out_dir>/<report>`` as Parquet and list what was written.
 
     All reports read the same :class:`Store`, whose file listings are fixed when it is

@@ -8,13 +8,15 @@ the others. Every other row is written unchanged, only the customer ``category``
 
 The work is two shuffles per table: a map-side de-duplication of rows and a map-side count of
 distinct rows per key. Conflicting keys are usually few, so adaptive execution broadcasts them
-into the final split; a key with many rows is split across tasks by the skew handling.
+into the tagging join; a key with many rows is split across tasks by the skew handling.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +26,29 @@ from tillroll.sources.store import read_table
 RENAMES = {"store_customers": {"category": "segment"}}
 
 
-def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Return (clean, quarantined) rows of one table, repeated rows kept once."""
+def tag_conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of one table with ``_quarantined``: NULL key or a key with differing rows."""
     distinct = rows.distinct()
-    keyed = distinct.where(F.col(key).isNotNull())
     conflicts = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(key)
+        distinct.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select(key, F.lit(True).alias("_conflict"))
     )
-    clean = keyed.join(conflicts, key, "left_anti")
-    quarantined = keyed.join(conflicts, key, "left_semi").unionByName(
-        distinct.where(F.col(key).isNull())
+    return distinct.join(conflicts, key, "left").select(
+        *rows.columns,
+        (F.col(key).isNull() | F.coalesce(F.col("_conflict"), F.lit(False))).alias("_quarantined"),
+    )
+
+
+def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Return (clean, quarantined) rows of one table, repeated rows kept once."""
+    tagged = tag_conflicts(rows, key)
+    return (
+        tagged.where(~F.col("_quarantined")).drop("_quarantined"),
+        tagged.where(F.col("_quarantined")).drop("_quarantined"),
     )
-    return clean, quarantined
 
 
 def _renamed(df: DataFrame, table: str) -> DataFrame:
@@ -48,24 +61,32 @@ def store_load(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Write ``<out_dir>/clean/<table>`` and ``<out_dir>/quarantine``; return counts per table.
 
     The quarantine holds ``table_name`` and the row as JSON text, so rows of all four tables
-    share one table. A rerun replaces both outputs. The returned counts are read back from
+    share one layout (one folder per source table under ``quarantine``). Each table's tagged
+    rows are kept for its two writes (recomputed from the source if an executor is lost), and
+    the four tables load concurrently. A rerun replaces all outputs. The returned counts are read back from
     what was written: ``rows_written + rows_quarantined`` equals the distinct input rows.
     """
     out = out_dir.rstrip("/")
-    quarantines = []
-    for table, (_, key) in TABLES.items():
+
+    def load_one(table: str) -> None:
+        _, key = TABLES[table]
         raw = read_table(spark, tables_dir, table)
-        clean, quarantined = split_by_key(raw, key)
-        _renamed(clean, table).write.mode("overwrite").parquet(f"{out}/clean/{table}")
-        quarantines.append(
-            quarantined.select(
+        tagged = tag_conflicts(raw, key).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean = tagged.where(~F.col("_quarantined")).drop("_quarantined")
+            _renamed(clean, table).write.mode("overwrite").parquet(f"{out}/clean/{table}")
+            held = tagged.where(F.col("_quarantined")).drop("_quarantined")
+            held.select(
                 F.lit(table).alias("table_name"),
-                F.to_json(F.struct(*[F.col(c) for c in quarantined.columns])).alias("record"),
-            )
-        )
-    reduce(DataFrame.unionByName, quarantines).write.mode("overwrite").parquet(f"{out}/quarantine")
+                F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("record"),
+            ).write.mode("overwrite").parquet(f"{out}/quarantine/table={table}")
+        finally:
+            tagged.unpersist()
+
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+        list(pool.map(load_one, TABLES))
 
-    held = spark.read.parquet(f"{out}/quarantine")
+    held = spark.read.parquet(*[f"{out}/quarantine/table={t}" for t in TABLES])
     tagged = [held.select("table_name", F.lit("quarantined").alias("kind"))]
     for table in TABLES:
         tagged.append(read_table(spark, tables_dir, table).select(F.lit(table).alias("table_name"), F.lit("read").alias("kind")))

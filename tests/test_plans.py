@@ -56,7 +56,7 @@ def test_first_lines_use_a_partial_aggregate_not_a_customer_window(spark, tables
     assert "Window" not in plan
 
 
-def test_numbering_broadcasts_only_the_bounded_correction_table(spark, tables):
+def test_numbering_reads_one_materialised_range_partitioning(spark, tables):
     plan = plan_text(jobs.purchase_sequence(spark, tables))
-    assert "MapInPandas" in plan
-    assert "rangepartitioning" in plan
+    assert "rangepartitioning" not in plan
+    assert "BroadcastExchange" in plan

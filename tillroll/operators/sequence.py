@@ -8,9 +8,10 @@ account may own a third of all lines. So:
 
 * :func:`purchase_sequence` range-partitions the lines on the full sort key (a large customer
   spans many partitions), numbers each partition's runs of a customer in one vectorised pass,
-  and adds the count of the customer's lines in earlier partitions. Only the first run of a
-  partition can continue from an earlier one, so that correction table has at most one row
-  per partition and is broadcast with that bound.
+  checkpoints the result to the shared checkpoint folder, and adds the count of the
+  customer's lines in earlier partitions. Only the first run of a partition can continue from
+  an earlier one, so that correction table has at most one row per partition and is
+  broadcast with that bound.
 * :func:`repeat_summary` needs only which line is each customer's first. It takes the minimum
   of the sort key per customer (a map-side partial aggregate) and subtracts those lines from
   per-period totals, with no numbering at all.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.functions.columns import PURCHASE_ORDER, purchase_key
+from tillroll.session import work_dir
 
 SEQUENCE_COLUMNS = ("cust_id", "line_seq", "order_id", "id", "product_id", "quantity", "discount", "order_date")
 
@@ -80,9 +82,11 @@ def purchase_sequence(lines: DataFrame, partitions: int | None = None) -> DataFr
     """Number each customer's lines from 1 in purchase order as ``line_seq``.
 
     ``lines`` needs ``cust_id`` and the six ordering columns. ``partitions`` sets how many
-    ranges the lines are split into (default: ``spark.sql.shuffle.partitions``).
+    ranges the lines are split into (default: ``spark.sql.shuffle.partitions``). The numbered
+    lines are written once to the checkpoint folder when this is called.
     """
     spark = lines.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     payload = lines.select("cust_id", *PURCHASE_ORDER)
     ranged = (
@@ -91,12 +95,14 @@ def purchase_sequence(lines: DataFrame, partitions: int | None = None) -> DataFr
         .withColumn("_part", F.spark_partition_id())
     )
     schema = StructType(ranged.schema.fields + [StructField("_run_seq", LongType(), False)])
-    numbered = ranged.mapInPandas(_run_numberer(), schema)
+    # Materialise once: the numbers and the run sizes below must come from the same range
+    # partitioning, and a written copy keeps them consistent if executors are lost.
+    numbered = ranged.mapInPandas(_run_numberer(), schema).checkpoint(eager=True)
 
     earlier = Window.partitionBy("cust_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy("_part", "cust_id")
-        .agg(F.count(F.lit(1)).alias("_run_size"))
+        numbered.groupBy("_part", "cust_id")
+        .agg(F.max("_run_seq").alias("_run_size"))
         .withColumn("_carried", F.sum("_run_size").over(earlier))
         .where(F.col("_carried") > 0)
         .select(F.col("_part").alias("_c_part"), F.col("cust_id").alias("_c_cust"), "_carried")

@@ -39,14 +39,17 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that write (exports, clean tables, stream state) keep their output under it, so every
-    executor sees the same files. When the setting is unset on a local session, a fresh folder
+    Jobs that write (exports, clean tables, stream state, checkpoints) keep their output under
+    it, so every executor sees the same files; the Spark context's checkpoint folder is set to
+    it too. When the setting is unset on a local session, a fresh folder
     is made and recorded as the checkpoint folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

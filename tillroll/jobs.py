@@ -289,3 +289,14 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_monthly_revenue(spark, f"{base}/result")
+
+
+# Further reports
+
+
+def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_time_by_state(_store(spark, tables_dir))
+
+
+def segment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.segment_mix_by_month(_store(spark, tables_dir))

@@ -333,3 +333,25 @@ def customer_profile(store: Store) -> DataFrame:
         "first_order_date",
         F.coalesce(F.col("sites_cnt"), F.lit(0)).cast("bigint").alias("sites_cnt"),
     )
+
+
+def segment_mix_by_month(store: Store) -> DataFrame:
+    """Per order month and customer segment: orders, distinct buyers and priced revenue.
+
+    Segment is the stored value (NULL is a group); orders of customers missing from the
+    customer table are left out. Revenue is summed per order first, then per month.
+    """
+    per_order = priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    orders = store.delivery.select("order_id", "cust_id", "order_date").join(
+        store.customers.select("cust_id", "segment"), "cust_id", "inner"
+    )
+    return (
+        orders.join(per_order, "order_id", "left")
+        .groupBy(month_label().alias("month"), "segment")
+        .agg(
+            F.count(F.lit(1)).alias("orders_cnt"),
+            F.count_distinct("cust_id").alias("buyers_cnt"),
+            rounded(F.sum("revenue"), 0).alias("revenue"),
+        )
+        .orderBy("month", F.col("segment").asc_nulls_last())
+    )

@@ -61,6 +61,8 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "new_customers_by_location": geography.new_customers_by_location,
     "state_store_ranking": geography.state_store_ranking,
     "monthly_kpis": overview.monthly_kpis,
+    "delivery_time_by_state": delivery.delivery_time_by_state,
+    "segment_mix_by_month": customers.segment_mix_by_month,
 }
 
 

@@ -26,6 +26,14 @@ def priced_lines(store: Store) -> DataFrame:
     ).withColumn("revenue", line_revenue())
 
 
+def order_revenue(store: Store) -> DataFrame:
+    """Priced revenue per ``order_id`` found among the priced lines (NULL when none has one).
+
+    Reports that need no line detail meet the order table through this, one row per order.
+    """
+    return priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+
+
 def sales_lines(store: Store) -> DataFrame:
     """Every priced line with its product and its order's customer and date.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import mean, month_label, rounded
 from tillroll.operators.lines import (
+    order_revenue,
     order_facts,
     order_lines,
     priced_lines,
@@ -35,7 +36,7 @@ def segment_summary(store: Store) -> DataFrame:
     have a priced line, even one without revenue; customers missing from the customer table
     are left out, and a NULL segment is a group of its own.
     """
-    per_order = priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    per_order = order_revenue(store)
     per_customer = (
         per_order.join(store.delivery.select("order_id", "cust_id"), "order_id", "inner")
         .groupBy("cust_id")
@@ -253,7 +254,7 @@ def active_customers_by_month(
 
     A buyer has a priced line in the month's orders (in the city, of the segment, if given).
     """
-    per_order = priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    per_order = order_revenue(store)
     orders = scoped_orders(store, segment=segment, city=city).select("order_id", "cust_id", "order_date")
     return (
         per_order.join(orders, "order_id", "inner")
@@ -270,7 +271,7 @@ def active_customers_by_month_approx(store: Store, relative_error: float = 0.01)
     ids through a shuffle. ``relative_error`` is the sketch's standard error; at 1% a row is
     off by more than 5% with negligible probability. Revenue stays exact.
     """
-    per_order = priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    per_order = order_revenue(store)
     orders = store.delivery.select("order_id", "cust_id", "order_date")
     return (
         per_order.join(orders, "order_id", "inner")
@@ -341,7 +342,7 @@ def segment_mix_by_month(store: Store) -> DataFrame:
     Segment is the stored value (NULL is a group); orders of customers missing from the
     customer table are left out. Revenue is summed per order first, then per month.
     """
-    per_order = priced_lines(store).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    per_order = order_revenue(store)
     orders = store.delivery.select("order_id", "cust_id", "order_date").join(
         store.customers.select("cust_id", "segment"), "cust_id", "inner"
     )

@@ -6,9 +6,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lines import order_facts, order_revenue
 from tillroll.plans import customers, delivery, geography, overview, revenue
 from tillroll.sources.store import Store
 
@@ -70,19 +72,31 @@ def business_review(store: Store, out_dir: str, parallel: int = 8) -> DataFrame:
     """Write each report to ``<out_dir>/<report>`` as Parquet and list what was written.
 
     All reports read the same :class:`Store`, whose file listings are fixed when it is
-    loaded, so they describe one snapshot even if files are appended meanwhile. Reports are
-    submitted ``parallel`` at a time so small ones share the cluster. A rerun replaces each
+    loaded, so they describe one snapshot even if files are appended meanwhile. The per-order
+    revenue and facts are kept (memory, then disk) while the review runs, so the line table is
+    scanned and aggregated per order once for all reports that start from orders; lost blocks
+    are recomputed from the same files. Reports are submitted ``parallel`` at a time so small
+    ones share the cluster. A rerun replaces each
     table. The result has one row per report: ``report`` and ``rows`` read back from the files.
     """
     out = out_dir.rstrip("/")
+    # Per-order relations that many reports build the same way; kept once for the whole
+    # review, and found again by Spark's cache for every report whose plan contains them.
+    shared = [order_revenue(store), order_facts(store), order_facts(store, distinct_products=True)]
+    for frame in shared:
+        frame.persist(StorageLevel.MEMORY_AND_DISK)
 
     def write(item: tuple[str, Callable[[Store], DataFrame]]) -> str:
         name, build = item
         build(store).write.mode("overwrite").parquet(f"{out}/{name}")
         return name
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        written = list(pool.map(write, REPORTS.items()))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            written = list(pool.map(write, REPORTS.items()))
+    finally:
+        for frame in shared:
+            frame.unpersist()
     spark = store.delivery.sparkSession
     listing = [
         spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -300,3 +300,7 @@ def delivery_time_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.segment_mix_by_month(_store(spark, tables_dir))
+
+
+def repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_interval(_store(spark, tables_dir))

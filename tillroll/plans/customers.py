@@ -356,3 +356,28 @@ def segment_mix_by_month(store: Store) -> DataFrame:
         )
         .orderBy("month", F.col("segment").asc_nulls_last())
     )
+
+
+def repeat_interval(store: Store) -> DataFrame:
+    """How long customers wait between purchases, per segment.
+
+    A purchase day is a day with at least one order that has a line. Each customer's gaps are
+    the days between consecutive purchase days; the window that finds them runs over distinct
+    (customer, day) pairs, so even the largest account brings at most one row per day of
+    history. Per stored segment (customers missing from the customer table left out):
+    customers with a gap, the number of gaps, their exact mean (2 places) and median.
+    """
+    days = purchases(store.delivery, store).select("cust_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("cust_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", F.datediff("order_date", previous)).where(F.col("gap").isNotNull())
+    return (
+        gaps.join(store.customers.select("cust_id", "segment"), "cust_id", "inner")
+        .groupBy("segment")
+        .agg(
+            F.count_distinct("cust_id").alias("customers_cnt"),
+            F.count(F.lit(1)).alias("intervals_cnt"),
+            mean(F.sum("gap"), F.count("gap"), 2).alias("avg_gap_days"),
+            F.percentile("gap", 0.5).alias("median_gap_days"),
+        )
+        .orderBy(F.col("segment").asc_nulls_last())
+    )

@@ -65,6 +65,7 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "monthly_kpis": overview.monthly_kpis,
     "delivery_time_by_state": delivery.delivery_time_by_state,
     "segment_mix_by_month": customers.segment_mix_by_month,
+    "repeat_interval": customers.repeat_interval,
 }
 
 

@@ -107,3 +107,18 @@ def test_repeat_revenue_is_null_when_only_null_revenue_remains(spark):
     ).withColumn("month", F.date_format("order_date", "yyyy-MM-01"))
     got = [tuple(r) for r in repeat_summary(lines, "month", revenue="revenue").collect()]
     assert got == [("2020-02-01", 1, None)]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 11])
+def test_running_total_matches_a_single_ordered_pass(spark, partitions):
+    from tillroll.operators.sequence import running_total
+
+    rows = [(f"k{i:03d}", D(i % 7) if i % 5 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v decimal(10,0)")
+    order = [F.col("v").desc_nulls_first(), F.col("k").asc_nulls_last()]
+    got = {r.k: (r.position, r.running_value) for r in running_total(df, order, "v", partitions).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    running = D(0)
+    for position, (k, v) in enumerate(ordered, start=1):
+        running += v or 0
+        assert got[k] == (position, running)

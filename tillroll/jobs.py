@@ -304,3 +304,7 @@ def segment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.repeat_interval(_store(spark, tables_dir))
+
+
+def product_revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.product_revenue_pareto(_store(spark, tables_dir))

@@ -165,3 +165,44 @@ def repeat_summary(lines: DataFrame, period: str, revenue: str | None = None) ->
 def first_purchase_dates(purchases: DataFrame) -> DataFrame:
     """Each customer's earliest order date among ``purchases`` as ``first_order_date``."""
     return purchases.groupBy("cust_id").agg(F.min("order_date").alias("first_order_date"))
+
+
+def running_total(
+    rows: DataFrame, order: list[Column], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``position`` (1, 2, ... in ``order``) and ``running_value`` (sum of ``value`` so far).
+
+    ``order`` must be a total order (ties broken by a unique column). NULL values add 0. The
+    rows are range-partitioned on ``order`` and written once to the checkpoint folder; each
+    range is summed with a window of its own (bounded by the range size), and the totals of
+    earlier ranges, one row per range, are broadcast and added.
+    """
+    spark = rows.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        rows.repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_value", F.coalesce(F.col(value), F.lit(0)))
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_pos", F.row_number().over(within)).withColumn(
+        "_run", F.sum("_value").over(within)
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_s"))
+        .select(
+            F.col("_part").alias("_o_part"),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_n"),
+            F.sum("_s").over(earlier).alias("_before_s"),
+        )
+    )
+    joined = local.join(F.broadcast(offsets), local["_part"] == offsets["_o_part"], "inner")
+    return joined.select(
+        *rows.columns,
+        (F.col("_pos") + F.col("_before_n")).cast("bigint").alias("position"),
+        (F.col("_run") + F.coalesce(F.col("_before_s"), F.lit(0))).alias("running_value"),
+    )

@@ -66,6 +66,7 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "delivery_time_by_state": delivery.delivery_time_by_state,
     "segment_mix_by_month": customers.segment_mix_by_month,
     "repeat_interval": customers.repeat_interval,
+    "product_revenue_pareto": revenue.product_revenue_pareto,
 }
 
 

@@ -109,6 +109,6 @@ def purchase_key(*extra: str | Column) -> Column:
     for name in PURCHASE_ORDER:
         fields.append(F.col(name).isNull().alias(f"{name}_missing"))
         fields.append(F.col(name).alias(name))
-    for i, c in enumerate(extra):
-        fields.append(col(c) if isinstance(c, Column) else F.col(c).alias(c))
+    for c in extra:
+        fields.append(c if isinstance(c, Column) else F.col(c).alias(c))
     return F.struct(*fields)

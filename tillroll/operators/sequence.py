@@ -1,4 +1,5 @@
-"""Each customer's lines in purchase order: numbering, first lines and repeat lines.
+"""Positions in an order: each customer's purchase numbering, first and repeat lines, and
+running totals over a global order.
 
 Lines are ordered by ``order_date, order_id, id, product_id, quantity, discount`` with NULLs
 last; exact copies of a line take consecutive numbers in either order.
@@ -15,6 +16,8 @@ account may own a third of all lines. So:
 * :func:`repeat_summary` needs only which line is each customer's first. It takes the minimum
   of the sort key per customer (a map-side partial aggregate) and subtracts those lines from
   per-period totals, with no numbering at all.
+* :func:`running_total` numbers and sums rows in one global order the same range-by-range
+  way, with a correction table of one row per range.
 """
 
 from __future__ import annotations

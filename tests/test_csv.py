@@ -84,3 +84,28 @@ def test_store_customers_survive_the_round_trip(spark):
     assert back.count() == customers.count()
     assert back.exceptAll(customers.withColumnRenamed("category", "segment")).count() == 0
     assert customers.withColumnRenamed("category", "segment").exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("table", ["store_customers", "store_products", "store_delivery", "store_carts"])
+def test_every_store_table_survives_the_round_trip(spark, table):
+    from tillroll.sources.csv import read_table_csv
+
+    source = read_table(spark, os.path.join(data_root(), "odd"), table)
+    path = tempfile.mkdtemp(prefix="csv-") + "/" + table
+    write_csv_report(source, path)
+    back = read_table_csv(spark, path, table)
+    assert back.schema == source.schema
+    assert back.count() == source.count()
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_reports_read_the_same_from_csv(spark):
+    from tillroll.plans.revenue import monthly_revenue
+    from tillroll.sources.csv import load_store_csv
+    from tillroll.sources.store import load_store
+
+    tables = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for table in ("store_customers", "store_products", "store_delivery", "store_carts"):
+        write_csv_report(read_table(spark, tables, table), f"{folder}/{table}")
+    assert monthly_revenue(load_store_csv(spark, folder)).collect() == monthly_revenue(load_store(spark, tables)).collect()

@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillroll.sources.schemas import TABLES
+from tillroll.sources.store import Store, store_from_frames
+
 # A record is written as one field separated by this character, which the guard below keeps
 # out of the data; the writer then has no reason to quote or alter it.
 _RECORD_SEPARATOR = "\u0001"
@@ -109,3 +112,20 @@ CUSTOMER_CSV_SCHEMA = StructType().add("cust_id", StringType()).add("cust_nm", S
 def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
     """The customer list from CSV (``cust_id, cust_nm, category``), segment named ``segment``."""
     return read_csv_report(spark, path, CUSTOMER_CSV_SCHEMA)
+
+
+def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One store table (``store_carts`` ...) from CSV in the exchange format, declared types."""
+    schema, _ = TABLES[table]
+    return read_csv_report(spark, path, schema)
+
+
+def load_store_csv(spark: SparkSession, folder: str) -> Store:
+    """The four store tables from ``<folder>/<table>`` CSV folders, as a :class:`Store`."""
+    base = folder.rstrip("/")
+    return store_from_frames(
+        read_table_csv(spark, f"{base}/store_customers", "store_customers"),
+        read_table_csv(spark, f"{base}/store_products", "store_products"),
+        read_table_csv(spark, f"{base}/store_carts", "store_carts"),
+        read_table_csv(spark, f"{base}/store_delivery", "store_delivery"),
+    )

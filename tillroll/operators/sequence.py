@@ -193,6 +193,7 @@ def running_total(
     local = ranged.withColumn("_pos", F.row_number().over(within)).withColumn(
         "_run", F.sum("_value").over(within)
     )
+    # One row per range: this window's single group is bounded by the partition count.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_part")

@@ -19,7 +19,7 @@ from tillroll.plans.review import REPORTS, business_review
 from tillroll.sources.csv import read_csv_report
 from tillroll.sources.load import split_by_key, store_load
 from tillroll.sources.schemas import CARTS, TABLES
-from tillroll.sources.store import load_store, read_table, table_path
+from tillroll.sources.store import Store, load_store, read_table, table_path
 from tillroll.streaming.revenue import read_monthly_revenue, start_monthly_revenue_stream, stream_path
 
 
@@ -140,3 +140,17 @@ def test_stream_counts_lines_of_unknown_orders_and_null_revenue(spark):
     ).awaitTermination()
     got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result").collect()]
     assert got == [("2019-12-01", D("23")), ("2020-02-01", D("78")), ("2020-04-01", D("10")), (None, D("10"))]
+
+
+def test_reports_run_on_the_clean_tables(spark, odd):
+    from tillroll.plans.revenue import sales_totals
+    from tillroll.sources.load import load_clean_store
+
+    out = scratch("load-")
+    store_load(spark, odd, out).collect()
+    clean = load_clean_store(spark, out)
+    assert clean.customers.columns == ["cust_id", "cust_nm", "segment"]
+    raw = load_store(spark, odd)
+    assert clean.carts.count() == raw.carts.distinct().count()
+    deduped = Store(customers=raw.customers, products=raw.products, carts=raw.carts.distinct(), delivery=raw.delivery)
+    assert sales_totals(clean).collect() == sales_totals(deduped).collect()

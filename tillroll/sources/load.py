@@ -20,8 +20,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructField, StructType
+
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.store import read_table
+from tillroll.sources.store import Store, read_table
 
 RENAMES = {"store_customers": {"category": "segment"}}
 
@@ -105,3 +107,25 @@ def store_load(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
         "table_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_written", "rows_quarantined")],
     )
+
+
+def load_clean_store(spark: SparkSession, out_dir: str) -> Store:
+    """The clean tables written by :func:`store_load`, as a :class:`Store` for the reports.
+
+    Keys are unique in every table and exact repeated rows appear once, so reports over it
+    count a repeated order line once.
+    """
+    out = out_dir.rstrip("/")
+
+    def clean(table: str) -> DataFrame:
+        schema, _ = TABLES[table]
+        for old, new in RENAMES.get(table, {}).items():
+            schema = StructType([StructField(new if f.name == old else f.name, f.dataType, f.nullable) for f in schema.fields])
+        return spark.read.schema(schema).parquet(f"{out}/clean/{table}")
+
+    return Store(
+        customers=clean("store_customers"),
+        products=clean("store_products"),
+        carts=clean("store_carts"),
+        delivery=clean("store_delivery"),
+    )

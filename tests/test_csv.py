@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.conftest import data_root
 from tillroll.sources.csv import read_customers_csv, write_csv_report
@@ -109,3 +111,25 @@ def test_reports_read_the_same_from_csv(spark):
     for table in ("store_customers", "store_products", "store_delivery", "store_carts"):
         write_csv_report(read_table(spark, tables, table), f"{folder}/{table}")
     assert monthly_revenue(load_store_csv(spark, folder)).collect() == monthly_revenue(load_store(spark, tables)).collect()
+
+
+# Made-up text for the property test: printable characters from several scripts plus the
+# characters that need quoting, but none of the line-break or control characters a CSV
+# report refuses.
+_TEXT = st.text(
+    alphabet=st.characters(
+        whitelist_categories=("Lu", "Ll", "Nd", "Zs", "Po", "Pd", "Ps", "Pe"),
+        whitelist_characters='",\'',
+    ),
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(_TEXT, st.none() | _TEXT, st.none() | _TEXT), min_size=1, max_size=15))
+def test_any_text_survives_the_round_trip(spark, rows):
+    df = spark.createDataFrame(rows, CUSTOMERS)
+    path = tempfile.mkdtemp(prefix="csv-prop-") + "/customers"
+    write_csv_report(df, path)
+    back = read_customers_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

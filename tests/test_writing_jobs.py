@@ -103,7 +103,7 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf0001):
     output, checkpoint = f"{base}/result", f"{base}/checkpoint"
 
     def run():
-        start_monthly_revenue_stream(spark, incoming, store.products, store.delivery, output, checkpoint).awaitTermination()
+        start_monthly_revenue_stream(spark, incoming, store.products, store.delivery, output, checkpoint).await_caught_up()
         return [tuple(r) for r in read_monthly_revenue(spark, output).collect()]
 
     partial = run()
@@ -119,11 +119,12 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf0001):
 def test_stream_over_a_single_table_file(spark, sf0001):
     store = load_store(spark, sf0001)
     base = scratch("stream-")
-    query = start_monthly_revenue_stream(
+    stream = start_monthly_revenue_stream(
         spark, table_path(sf0001, "store_carts"), store.products, store.delivery,
         f"{base}/result", f"{base}/checkpoint",
     )
-    query.awaitTermination()
+    stream.await_caught_up()
+    assert not stream.months.is_cached
     got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result").collect()]
     assert got == [tuple(r) for r in monthly_revenue(store).collect()]
 
@@ -137,7 +138,7 @@ def test_stream_counts_lines_of_unknown_orders_and_null_revenue(spark):
     base = scratch("stream-")
     start_monthly_revenue_stream(
         spark, incoming, store.products, store.delivery, f"{base}/result", f"{base}/checkpoint"
-    ).awaitTermination()
+    ).await_caught_up()
     got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result").collect()]
     assert got == [("2019-12-01", D("23")), ("2020-02-01", D("78")), ("2020-04-01", D("10")), (None, D("10"))]
 

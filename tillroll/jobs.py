@@ -279,7 +279,7 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = _output_dir(spark, "monthly_revenue_stream", tables_dir)
     store = _store(spark, tables_dir)
-    query = start_monthly_revenue_stream(
+    stream = start_monthly_revenue_stream(
         spark,
         table_path(tables_dir, "store_carts"),
         store.products,
@@ -287,7 +287,7 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         output_path=f"{base}/result",
         checkpoint_path=f"{base}/checkpoint",
     )
-    query.awaitTermination()
+    stream.await_caught_up()
     return read_monthly_revenue(spark, f"{base}/result")
 
 

@@ -2,7 +2,10 @@
 
 Order lines are read as a stream of appended Parquet files; products and orders are looked up
 as static tables (a stream-static join, inner for products, left outer for orders). The
-running sums per month live in the stream's state, which is bounded by the number of months.
+orders are reduced once to an order-to-month lookup, hash-partitioned by ``order_id`` and
+kept (memory, then disk) while the stream runs, so each micro-batch shuffles only its own
+lines to meet it instead of the whole order table. The running sums per month live in the
+stream's state, which is bounded by the number of months.
 After every micro-batch the complete current result replaces the output table, so a batch
 that is replayed after a failure writes the same rows again. The checkpoint records which
 files were processed and the state, so a stop and restart neither loses nor double counts a
@@ -11,6 +14,9 @@ line.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,13 +38,44 @@ def stream_path(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def monthly_revenue_updates(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming aggregate: unrounded revenue per order month of the arriving lines."""
+def order_months(orders: DataFrame) -> DataFrame:
+    """``order_id`` and its order month, hash-partitioned by ``order_id`` for repeated joins."""
+    return orders.select("order_id", month_label().alias("month")).repartition("order_id")
+
+
+def monthly_revenue_updates(lines: DataFrame, products: DataFrame, months: DataFrame) -> DataFrame:
+    """Streaming aggregate: unrounded revenue per order month of the arriving lines.
+
+    ``months`` is the order-to-month lookup; lines of an order missing from it get a NULL
+    month.
+    """
     priced = lines.join(products.select(*PRODUCT_COLUMNS), "product_id", "inner").withColumn(
         "revenue", line_revenue()
     )
-    dated = priced.join(orders.select("order_id", "order_date"), "order_id", "left")
-    return dated.groupBy(month_label().alias("month")).agg(F.sum("revenue").alias("revenue"))
+    dated = priced.join(months, "order_id", "left")
+    return dated.groupBy("month").agg(F.sum("revenue").alias("revenue"))
+
+
+@dataclass
+class RevenueStream:
+    """A running monthly revenue stream and the order lookup it keeps while running."""
+
+    query: StreamingQuery
+    months: DataFrame
+
+    def await_caught_up(self) -> None:
+        """Wait for a stream started with ``available_now`` to finish, then release the lookup."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.months.unpersist()
+
+    def stop(self) -> None:
+        """Stop the stream and release the lookup."""
+        try:
+            self.query.stop()
+        finally:
+            self.months.unpersist()
 
 
 def start_monthly_revenue_stream(
@@ -50,7 +87,7 @@ def start_monthly_revenue_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+) -> RevenueStream:
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     reader = spark.readStream.schema(CARTS)
     if max_files_per_trigger:
@@ -62,14 +99,19 @@ def start_monthly_revenue_stream(
             output_path
         )
 
+    months = order_months(orders).persist(StorageLevel.MEMORY_AND_DISK)
     writer = (
-        monthly_revenue_updates(lines, products, orders)
+        monthly_revenue_updates(lines, products, months)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    try:
+        return RevenueStream(writer.start(), months)
+    except Exception:
+        months.unpersist()
+        raise
 
 
 def read_monthly_revenue(spark: SparkSession, output_path: str) -> DataFrame:

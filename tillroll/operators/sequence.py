@@ -170,6 +170,16 @@ def first_purchase_dates(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("cust_id").agg(F.min("order_date").alias("first_order_date"))
 
 
+def new_customers_per_month(purchases: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: ``month, new_customers``, by month."""
+    return (
+        first_purchase_dates(purchases)
+        .groupBy(F.date_format("first_order_date", "yyyy-MM-01").alias("month"))
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+        .orderBy("month")
+    )
+
+
 def running_total(
     rows: DataFrame, order: list[Column], value: str, partitions: int | None = None
 ) -> DataFrame:

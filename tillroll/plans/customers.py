@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import mean, month_label, rounded
 from tillroll.operators.lines import (
-    order_revenue,
     order_facts,
     order_lines,
+    order_revenue,
     priced_lines,
     priced_order_lines,
     purchases,
     scoped_orders,
 )
-from tillroll.operators.sequence import first_purchase_dates, repeat_summary
+from tillroll.operators.sequence import first_purchase_dates, new_customers_per_month, repeat_summary
 from tillroll.sources.store import Store
 
 SEGMENTS = ("Corporate", "Consumer")
@@ -65,16 +65,7 @@ def first_order_cohort(store: Store, segment: str = "Corporate") -> DataFrame:
 
 def new_customers_by_month(store: Store, segment: str = "Consumer") -> DataFrame:
     """Customers of the segment by the month of their first purchase."""
-    firsts = first_purchase_dates(purchases(scoped_orders(store, segment=segment), store))
-    return _count_by_first_month(firsts)
-
-
-def _count_by_first_month(firsts: DataFrame) -> DataFrame:
-    return (
-        firsts.groupBy(month_label("first_order_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
-        .orderBy("month")
-    )
+    return new_customers_per_month(purchases(scoped_orders(store, segment=segment), store))
 
 
 def repeat_lines_by_month(store: Store, segment: str = "Corporate") -> DataFrame:

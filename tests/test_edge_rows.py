@@ -169,3 +169,33 @@ def test_customer_profile(store):
     assert got["C1"] == ("Corporate", 3, 6, D("100.50"), date(2019, 12, 30), 2)
     assert got["C2"] == ("Consumer", 1, 1, D("10.00"), date(2020, 4, 1), 1)
     assert got["C3"] == ("Corporate", 1, 0, None, date(2020, 4, 2), 1)
+
+
+def test_delivery_time_by_state(store):
+    assert rows(delivery.delivery_time_by_state(store)) == [
+        ("California", "Drone", 1, 1, D("1.00"), 1.0),
+        ("California", "Standard Class", 1, 1, D("6.00"), 6.0),
+        ("Massachusetts", "First Class", 1, 0, None, None),
+        ("New York", "Same Day", 1, 1, D("0.00"), 0.0),
+        ("New York", "Second Class", 1, 1, D("5.00"), 5.0),
+    ]
+
+
+def test_segment_mix_by_month(store):
+    assert rows(customers.segment_mix_by_month(store)) == [
+        ("2019-12-01", "Corporate", 1, 1, D("23")),
+        ("2020-02-01", "Corporate", 2, 1, D("78")),
+        ("2020-04-01", "Consumer", 1, 1, D("10")),
+        ("2020-04-01", "Corporate", 1, 1, None),
+    ]
+
+
+def test_repeat_interval(store):
+    assert rows(customers.repeat_interval(store)) == [("Corporate", 1, 2, D("26.00"), 26.0)]
+
+
+def test_product_revenue_pareto(store):
+    assert rows(revenue.product_revenue_pareto(store)) == [
+        (1, "Chair", D("108.00"), D("108.00"), D("89.63")),
+        (2, "Phone", D("12.50"), D("120.50"), D("100.00")),
+    ]

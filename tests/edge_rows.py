@@ -1,4 +1,4 @@
-"""A tiny store built by the tests, with every awkward case in a few rows.
+"""A tiny store made up for the tests, with every awkward case in a few rows.
 
 Two product ids share a name; line 2 makes a rounding tie, lines 3 and 4 repeat a product,
 line 5 has no discount, line 7 names an unknown order and line 8 an unknown product. Order O1

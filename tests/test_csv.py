@@ -69,6 +69,7 @@ def test_line_breaks_in_values_are_refused(spark):
         write_csv_report(df, tempfile.mkdtemp(prefix="csv-") + "/bad")
 
 
+# Deliberately malformed lines, made up for the test: too few fields, too many, a stray quote.
 @pytest.mark.parametrize("line", ['"A","B"', '"A","B","C","D"', '"A","B,"C"'])
 def test_malformed_lines_fail_the_read(spark, line):
     folder = tempfile.mkdtemp(prefix="csv-")

@@ -35,7 +35,8 @@ def as_counter(df):
 
 
 def hot_customer_lines(spark):
-    """One customer with most lines, exact copies, NULL discounts and a tie on the date."""
+    """Lines made up for the test: one customer with most lines, exact copies, NULL discounts
+    and ties on the date."""
     rows = []
     for i in range(120):
         rows.append(("HOT", date(2020, 1, 1 + i % 20), f"O{i // 3:03d}", i, f"P{i % 7}", 1 + i % 5, D("0.1") if i % 4 else None))

@@ -1,4 +1,4 @@
-"""CSV in the exchange format of the shipped files.
+"""CSV in the store's exchange format, for customer lists and exported reports.
 
 The format: UTF-8, a header line, every non-NULL field in double quotes with inner quotes
 doubled, NULL as an empty unquoted field, ISO dates and CRLF line ends. Spark's CSV writer
@@ -105,7 +105,7 @@ def read_csv_report(
     )
 
 
-# The shipped customer list: id, name and segment (stored under the header ``category``).
+# A customer list in CSV: id, name and segment (under the header ``category``).
 CUSTOMER_CSV_SCHEMA = StructType().add("cust_id", StringType()).add("cust_nm", StringType()).add("segment", StringType())
 
 

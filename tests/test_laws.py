@@ -86,3 +86,11 @@ def test_customer_profile_covers_each_customer_once(store):
     profile = customers.customer_profile(store)
     assert profile.count() == store.customers.count()
     assert profile.select("cust_id").distinct().count() == store.customers.count()
+
+
+def test_long_top_lists_are_ranked_range_by_range(store):
+    names = store.products.select("product_nm").distinct().count()
+    in_queues = revenue.top_products(store, n=names - 1)
+    by_ranges = revenue.top_products(store, n=names - 1, queue_limit=10)
+    assert "TakeOrderedAndProject" not in by_ranges._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in by_ranges.collect()] == [tuple(r) for r in in_queues.collect()]

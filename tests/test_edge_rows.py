@@ -199,3 +199,12 @@ def test_product_revenue_pareto(store):
         (1, "Chair", D("108.00"), D("108.00"), D("89.63")),
         (2, "Phone", D("12.50"), D("120.50"), D("100.00")),
     ]
+
+
+def test_state_monthly_trend(store):
+    assert rows(geography.state_monthly_trend(store)) == [
+        ("California", "2019-12-01", 1, 1, D("23")),
+        ("California", "2020-04-01", 1, 1, None),
+        ("Massachusetts", "2020-04-01", 1, 1, D("10")),
+        ("New York", "2020-02-01", 2, 1, D("78")),
+    ]

@@ -308,3 +308,7 @@ def repeat_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.product_revenue_pareto(_store(spark, tables_dir))
+
+
+def state_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.state_monthly_trend(_store(spark, tables_dir))

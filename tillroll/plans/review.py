@@ -67,6 +67,7 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "segment_mix_by_month": customers.segment_mix_by_month,
     "repeat_interval": customers.repeat_interval,
     "product_revenue_pareto": revenue.product_revenue_pareto,
+    "state_monthly_trend": geography.state_monthly_trend,
 }
 
 

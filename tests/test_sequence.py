@@ -12,6 +12,8 @@ from datetime import date
 from decimal import Decimal as D
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -123,3 +125,37 @@ def test_running_total_matches_a_single_ordered_pass(spark, partitions):
     for position, (k, v) in enumerate(ordered, start=1):
         running += v or 0
         assert got[k] == (position, running)
+
+
+# Random lines made up for the property test: few customers and days so ties are common,
+# duplicated rows, NULL discounts and NULL revenue.
+_LINE = st.tuples(
+    st.sampled_from(["A", "B", "C"]),
+    st.integers(min_value=1, max_value=4),
+    st.sampled_from(["O1", "O2", "O3"]),
+    st.integers(min_value=1, max_value=5),
+    st.sampled_from(["P1", "P2"]),
+    st.integers(min_value=1, max_value=3),
+    st.none() | st.sampled_from([D("0"), D("0.5")]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(_LINE, min_size=1, max_size=30), copies=st.integers(min_value=0, max_value=3))
+def test_repeat_summary_property(spark, lines, copies):
+    rows = [(c, date(2020, m, 1), o, i, p, q, d) for c, m, o, i, p, q, d in lines] + [
+        (c, date(2020, m, 1), o, i, p, q, d) for c, m, o, i, p, q, d in lines[:copies]
+    ]
+    df = (
+        spark.createDataFrame(rows, LINE_SCHEMA)
+        .withColumn("revenue", F.col("quantity").cast("decimal(30,6)") * F.col("discount"))
+        .withColumn("month", F.date_format("order_date", "yyyy-MM-01"))
+    )
+    expected = (
+        brute_force(df)
+        .where(F.col("line_seq") != 1)
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("lines_cnt"), F.sum("revenue").alias("revenue"))
+    )
+    got = repeat_summary(df, "month", revenue="revenue")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

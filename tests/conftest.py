@@ -23,6 +23,14 @@ def data_root() -> str:
     return root
 
 
+def table_set(name: str) -> str:
+    """Path of one generated table set under ``TEST_DATA_DIR``; skips the test if it is absent."""
+    folder = os.path.join(data_root(), name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables in {data_root()}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tillroll-test-")

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.conftest import data_root
+from tests.conftest import data_root, table_set
 from tillroll.sources.csv import read_customers_csv, write_csv_report
 from tillroll.sources.schemas import CUSTOMERS
 from tillroll.sources.store import read_table
@@ -80,7 +80,7 @@ def test_malformed_lines_fail_the_read(spark, line):
 
 
 def test_store_customers_survive_the_round_trip(spark):
-    customers = read_table(spark, os.path.join(data_root(), "odd"), "store_customers")
+    customers = read_table(spark, table_set("odd"), "store_customers")
     path = tempfile.mkdtemp(prefix="csv-") + "/store_customers"
     write_csv_report(customers, path)
     back = read_customers_csv(spark, path)
@@ -93,7 +93,7 @@ def test_store_customers_survive_the_round_trip(spark):
 def test_every_store_table_survives_the_round_trip(spark, table):
     from tillroll.sources.csv import read_table_csv
 
-    source = read_table(spark, os.path.join(data_root(), "odd"), table)
+    source = read_table(spark, table_set("odd"), table)
     path = tempfile.mkdtemp(prefix="csv-") + "/" + table
     write_csv_report(source, path)
     back = read_table_csv(spark, path, table)

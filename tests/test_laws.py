@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import table_set
 from tillroll.operators.lines import order_lines, priced_lines, scoped_orders
 from tillroll.plans import customers, delivery, geography, overview, revenue
 from tillroll.sources.store import load_store
@@ -16,7 +15,7 @@ from tillroll.sources.store import load_store
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def store(spark, request):
-    return load_store(spark, os.path.join(data_root(), request.param))
+    return load_store(spark, table_set(request.param))
 
 
 def total(df, column):

@@ -7,11 +7,9 @@ the two forms is tested as well as the results.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from tests.conftest import data_root, duck_over, normalise
+from tests.conftest import duck_over, normalise, table_set
 from tillroll import jobs
 from tillroll.plans.oracle import oracle_queries
 
@@ -25,10 +23,7 @@ def duck(sf001):
 
 @pytest.fixture(scope="module")
 def odd_dir():
-    folder = os.path.join(data_root(), "odd")
-    if not os.path.isdir(folder):
-        pytest.skip("no odd tables beside the scale folders")
-    return folder
+    return table_set("odd")
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import data_root, table_set
 from tillroll.functions.columns import PURCHASE_ORDER
 from tillroll.operators.lines import order_lines
 from tillroll.operators.sequence import purchase_sequence, repeat_summary
@@ -81,7 +81,7 @@ def test_numbering_of_the_store_tables_matches_window(spark):
 
 
 def test_numbering_does_not_depend_on_partitioning(spark):
-    store = load_store(spark, os.path.join(data_root(), "odd"))
+    store = load_store(spark, table_set("odd"))
     lines = order_lines(store, store.delivery)
     assert as_counter(purchase_sequence(lines, partitions=3)) == as_counter(purchase_sequence(lines, partitions=11))
 

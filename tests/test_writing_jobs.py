@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 import glob
-import os
 import tempfile
-from datetime import date
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import table_set
 from tillroll.plans.customers import new_customers_by_month
 from tillroll.plans.exports import cohort_export
 from tillroll.plans.revenue import monthly_revenue
 from tillroll.plans.review import REPORTS, business_review
 from tillroll.sources.csv import read_csv_report
 from tillroll.sources.load import split_by_key, store_load
-from tillroll.sources.schemas import CARTS, TABLES
+from tillroll.sources.schemas import TABLES
 from tillroll.sources.store import Store, load_store, read_table, table_path
 from tillroll.streaming.revenue import read_monthly_revenue, start_monthly_revenue_stream, stream_path
 
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    return os.path.join(data_root(), "odd")
+    return table_set("odd")
 
 
 def scratch(prefix):

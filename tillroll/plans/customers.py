@@ -17,7 +17,6 @@ from tillroll.operators.lines import (
     order_facts,
     order_lines,
     order_revenue,
-    priced_lines,
     priced_order_lines,
     purchases,
     scoped_orders,

@@ -76,7 +76,11 @@ def store_load(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
         tagged = tag_conflicts(raw, key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clean = tagged.where(~F.col("_quarantined")).drop("_quarantined")
-            _renamed(clean, table).write.mode("overwrite").parquet(f"{out}/clean/{table}")
+            # Sorted by key within each file (no shuffle) so Parquet statistics let later
+            # lookups and filters on the key skip row groups.
+            _renamed(clean.sortWithinPartitions(key), table).write.mode("overwrite").parquet(
+                f"{out}/clean/{table}"
+            )
             held = tagged.where(F.col("_quarantined")).drop("_quarantined")
             held.select(
                 F.lit(table).alias("table_name"),

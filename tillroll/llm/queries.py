@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, packing, pseudonyms, token_store, toxicity
+from tillroll.llm import bpe, exact_dedup, near_dedup, packing, pseudonyms, token_store, toxicity
 from tillroll.llm import url_trust, vector_search
 from tillroll.llm.url_trust import Rule
 
@@ -76,3 +76,9 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100."""
     embeddings = _table(spark, sf_dir, "embeddings")
     return vector_search.nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0"), 10)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates: four-word shingles, 85 % similar."""
+    documents = _table(spark, sf_dir, "documents")
+    return near_dedup.near_duplicate_components(documents, width=4, percent=85)

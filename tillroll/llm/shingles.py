@@ -76,10 +76,10 @@ def _block_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[n
         elif last == first:
             yield np.empty(0, np.uint64)
         else:
-            whole = np.uint64(last - first)
-            for word in words[first:last]:
-                whole = mix(np.array([whole ^ word]))[0] * np.uint64(3)
-            yield mix(np.array([whole]))
+            whole = np.array([last - first], np.uint64)
+            for at in range(first, last):
+                whole = mix(whole ^ words[at : at + 1]) * np.uint64(3)
+            yield mix(whole)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

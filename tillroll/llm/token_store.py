@@ -26,18 +26,21 @@ from tillroll.session import work_dir
 
 # A block is closed once it holds so many ids; one longer document makes one longer block.
 BLOCK_TOKENS = 2_000_000
-_HEAD = struct.Struct("<4sBq")
+_HEAD = struct.Struct("<4sBqQ")
 _MAGIC = b"TIDS"
 _BLOCK_SCHEMA = "part int, block int, start long, n_tokens long, data binary"
 
 
-def pack_block(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
-    """One block from ascending document ids and the ids of each document."""
+def pack_block(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
+    """One block from ascending document ids (nulls first) and the ids of each document."""
+    nameless = doc_ids.count(None)
+    named = np.array(doc_ids[nameless:], np.int64)
+    first = int(named[0]) if len(named) else 0
     joined = np.concatenate(ids)
     width = 2 if not len(joined) or joined.max() < 2**16 else 4
     ends = EliasFano.encode(np.cumsum([len(x) for x in ids]))
-    keys = EliasFano.encode(np.array(doc_ids, np.int64) - doc_ids[0])
-    head = _HEAD.pack(_MAGIC, width, doc_ids[0])
+    keys = EliasFano.encode(named - first)
+    head = _HEAD.pack(_MAGIC, width, first, nameless)
     return head + ends.to_bytes() + keys.to_bytes() + joined.astype(f"<u{width}").tobytes()
 
 
@@ -45,7 +48,7 @@ class Block:
     """Read access to one block: document ids, boundaries, and the ids of any document."""
 
     def __init__(self, data: bytes):
-        magic, width, self.first_doc = _HEAD.unpack_from(data)
+        magic, width, self.first_doc, self.nameless = _HEAD.unpack_from(data)
         if magic != _MAGIC:
             raise ValueError("not a token-id block")
         at = _HEAD.size
@@ -57,8 +60,9 @@ class Block:
     def __len__(self) -> int:
         return self.ends.count
 
-    def doc_ids(self) -> np.ndarray:
-        return self.keys.values().astype(np.int64) + self.first_doc
+    def doc_ids(self) -> pa.Array:
+        named = self.keys.values().astype(np.int64) + self.first_doc
+        return pa.concat_arrays([pa.nulls(self.nameless, pa.int64()), pa.array(named)])
 
     def bounds(self) -> np.ndarray:
         """Offsets of all documents, and the end of the last."""
@@ -76,7 +80,7 @@ def write_token_store(
     """Write the blocks of all documents to ``path``, in ascending ``doc_id`` order.
 
     Every text is encoded whole and followed by ``end_id``; a null or empty text is that id
-    alone. Repeated rows are kept side by side. Columns other than ``doc_id`` and ``text`` are
+    alone. Rows without ``doc_id`` come first. Repeated rows are kept side by side. Columns other than ``doc_id`` and ``text`` are
     ignored. An empty input writes an empty table.
     """
     tokenizer_path = tokenizer_path or default_tokenizer_path()

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 # At most so many labelled texts train the model: those with the smallest hash of doc_id.
 TRAINING_TEXTS = 30_000
-MOST_VOTERS = 128
+MOST_VOTERS = 300
 # A voter must occur in so many toxic texts, and in this share of them.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.01
 BEGINNINGS = (4, 5, 6)
 REJECT_FROM = 0.7
+LABEL_ACCURACY = 0.98
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -64,14 +65,16 @@ class Voters:
         return fired
 
 
-def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior probability of "toxic" per text from binary votes (texts x voters).
 
-    Expectation-maximisation from the ``start`` labels estimates each voter's firing rates on
-    both classes. Voters that correlate within the classes share their weight, so that ten
+    The ``given`` label is one more witness, right in ``LABEL_ACCURACY`` of cases.
+    Expectation-maximisation estimates each voter's firing rates on
+    both classes; one that does not fire abstains. Voters that correlate within the classes share their weight, so that ten
     words of one copied passage do not count as ten witnesses.
     """
-    posterior = np.clip(start.astype(float), 0.02, 0.98)
+    witness = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * (2.0 * given - 1)
+    posterior = np.where(given == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     for _ in range(rounds):
         toxic, clean = posterior.sum() + 1, (1 - posterior).sum() + 1
         on_toxic = (posterior @ votes + 0.5) / (toxic + 1)
@@ -81,8 +84,7 @@ def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 25) ->
         correlation = np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread))
         weight = 1 / np.maximum(1, np.where(correlation > 0.3, correlation, 0).sum(axis=0))
         fires = weight * np.log(on_toxic / on_clean)
-        silent = weight * np.log((1 - on_toxic) / (1 - on_clean))
-        log_odds = np.log(toxic / clean) + votes @ fires + (1 - votes) @ silent
+        log_odds = witness + np.log(toxic / clean) + votes @ fires
         updated = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
         if np.abs(updated - posterior).max() < 1e-4:
             return updated
@@ -90,7 +92,7 @@ def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 25) ->
     return posterior
 
 
-def linear_weights(votes: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def linear_weights(votes: np.ndarray, labels: np.ndarray, penalty: float = 0.003) -> np.ndarray:
     """Logistic regression on soft labels by Newton steps; the last weight is the constant."""
     inputs = np.column_stack([votes, np.ones(len(votes))])
     ridge = np.full(inputs.shape[1], penalty)
@@ -156,7 +158,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     best = (
         counted.withColumn("all_toxic", F.lit(totals.all_toxic))
-        .where((F.col("term") != "") & (F.col("toxic") >= least) & (ratio > 2))
+        .where((F.col("term") != "") & (F.col("toxic") >= least) & (ratio > 3))
+        # Of beginnings that occur in the same texts, the shortest says it all.
+        .groupBy(F.substring("term", 1, min(BEGINNINGS) + 1), "toxic", "clean")
+        .agg(F.min_by("term", F.struct(F.length("term"), "term")).alias("term"))
         .orderBy((F.col("toxic") * ratio).desc(), F.length("term"), "term")
         .limit(MOST_VOTERS)
     )

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 PIECE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Remembered stretches of text per worker, about 150 bytes each; all are forgotten at once.
-MEMORY_ENTRIES = 400_000
+# Stretches of text that a worker remembers, some 200 to 350 bytes each.
+MEMORY_ENTRIES = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -41,16 +41,24 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class StretchMemory(dict):
-    """Remember what ``make`` returns for each stretch of text, within a bounded size."""
+    """Remember what ``make`` returns for each stretch of text, within a bounded size.
+
+    When half the entries are used, they become the older half; what is still asked for
+    moves back, and the rest is forgotten at the next change.
+    """
 
     def __init__(self, make: Callable):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, stretch: str):
-        if len(self) >= MEMORY_ENTRIES:
+        if len(self) >= MEMORY_ENTRIES // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[stretch] = self.make(stretch)
+        value = self.older.get(stretch)
+        if value is None:
+            value = self.make(stretch)
+        self[stretch] = value
         return value
 
 

@@ -22,7 +22,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mix, shingle_sets
 from tillroll.session import work_dir
 
-# Shingles in more than so many texts are frequent; at most the so many most frequent ones.
+# Shingles in more than so many texts are frequent; at most so many, the most frequent, count as such.
 FREQUENT_FROM, MOST_FREQUENT = 16, 200_000
 # Frequent shingles are paired only within one of so many classes.
 CLASSES = 8
@@ -30,7 +30,8 @@ CLASSES = 8
 BLOCK_NODES = 768
 # A table of up to so many ids (8 MB) may be broadcast after it has been counted.
 BROADCAST_ROWS = 1_000_000
-_ROW_TOKENS = 1 << 20
+# Tokens that a task sums at once, and cells of the matrices that it multiplies.
+COUNTED_TOKENS, MATRIX_CELLS = 1_000_000, 4_000_000
 
 
 def largest_difference(size: int, percent: int) -> int:
@@ -123,7 +124,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     overlap = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(64, 8_000_000 // len(sets))
+    step = max(64, MATRIX_CELLS // len(sets))
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, step):
         low, high = np.searchsorted(column, [first, first + step])
         part = np.zeros((len(sets), min(step, int(column[-1]) + 1 - first)), np.float32)
@@ -213,7 +214,7 @@ class _Join:
                 for tokens in shingle_sets(batch["text"], width):
                     waiting.append(tokens[: np.searchsorted(tokens, limit)])
                     size += len(waiting[-1])
-                    if size > 2 * _ROW_TOKENS:
+                    if size > COUNTED_TOKENS:
                         yield summed()
                         waiting, size = [], 0
             if size:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; one longer text is still hashed whole.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _BASE = 0x9E3779B97F4A7C15

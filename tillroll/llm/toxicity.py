@@ -180,7 +180,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 [pa.array(packed, pa.binary()), batch["toxic"]], ["votes", "toxic"]
             )
 
-    rows = texts.mapInArrow(vote, "votes binary, toxic int").orderBy("votes", "toxic").collect()
+    # At most TRAINING_TEXTS rows of a few bytes; sorted so that sums do not depend on their order.
+    rows = sorted(texts.mapInArrow(vote, "votes binary, toxic int").collect())
     packed = np.array([np.frombuffer(bytes(row.votes), np.uint8) for row in rows])
     votes = np.unpackbits(packed, axis=1)[:, : len(terms)].astype(float)
     posterior = posterior_labels(votes, np.array([row.toxic for row in rows]))

@@ -208,3 +208,32 @@ def test_state_monthly_trend(store):
         ("Massachusetts", "2020-04-01", 1, 1, D("10")),
         ("New York", "2020-02-01", 2, 1, D("78")),
     ]
+
+
+def test_unmatched_rows(store):
+    from tillroll.plans.quality import unmatched_rows
+
+    got = {(r.table_name, r.reason): (r.rows_cnt, r.pct_of_rows) for r in unmatched_rows(store).collect()}
+    assert got == {
+        ("store_carts", "unknown product"): (1, D("12.50")),
+        ("store_carts", "unknown order"): (1, D("12.50")),
+        ("store_carts", "no revenue"): (1, D("12.50")),
+        ("store_delivery", "unknown customer"): (0, D("0.00")),
+        ("store_delivery", "no lines"): (1, D("20.00")),
+    }
+
+
+def test_discount_cost(store):
+    got = {(r.category, r.month): tuple(r)[2:] for r in revenue.discount_cost(store).collect()}
+    assert got[("Technology", "2019-12-01")] == (D("5.00"), D("2.5"), D("2.5"), D("50.00"))
+    assert got[("Furniture", "2020-02-01")] == (D("80.00"), D("2"), D("78"), D("2.50"))
+    assert got[("Technology", "2020-02-01")] == (None, None, None, None)
+    assert got[("Technology", None)] == (D("10.00"), D("0"), D("10"), D("0.00"))
+
+
+def test_own_allowances_decide_lateness(store):
+    strict = {"Standard Class": 5, "Drone": 1}
+    got = {r["order_id"]: r["is_late"] for r in delivery_status(store.delivery, strict).collect()}
+    assert got == {"O1": True, "O2": None, "O3": None, "O4": None, "O5": False}
+    shares = {r["quarter"]: r["late_orders_cnt"] for r in delivery.late_share_by_quarter(store, sla=strict).collect()}
+    assert shares == {"2019-4": 1, "2020-1": 0, "2020-2": 0}

@@ -87,9 +87,8 @@ def test_customer_profile_covers_each_customer_once(store):
     assert profile.select("cust_id").distinct().count() == store.customers.count()
 
 
-def test_long_top_lists_are_ranked_range_by_range(store):
-    names = store.products.select("product_nm").distinct().count()
-    in_queues = revenue.top_products(store, n=names - 1)
-    by_ranges = revenue.top_products(store, n=names - 1, queue_limit=10)
-    assert "TakeOrderedAndProject" not in by_ranges._jdf.queryExecution().executedPlan().toString()
-    assert [tuple(r) for r in by_ranges.collect()] == [tuple(r) for r in in_queues.collect()]
+def test_top_lists_of_any_length_agree(store):
+    everything = [tuple(r) for r in revenue.top_products(store, n=10**9).collect()]
+    assert len(everything) == store.carts.join(store.products, "product_id").select("product_nm").distinct().count()
+    for n in (1, len(everything) - 1):
+        assert [tuple(r) for r in revenue.top_products(store, n=n).collect()] == everything[:n]

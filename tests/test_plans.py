@@ -34,8 +34,18 @@ def test_reports_run_without_python_and_without_keyless_joins(spark, tables, nam
         assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_top_products_keeps_only_the_top_rows(spark, tables):
-    assert "TakeOrderedAndProject" in plan_text(jobs.top_products(spark, tables))
+@pytest.mark.parametrize(
+    "name", ["total_revenue", "sales_totals", "category_revenue", "monthly_revenue", "discount_cost"]
+)
+def test_lines_are_summed_before_they_meet_the_products(spark, tables, name):
+    """In the plan, read from the top, the join with products comes before the lines' sums."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(getattr(jobs, name)(spark, tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan.index("SortMergeJoin [product_id")
+    assert "HashAggregate(keys=" in plan[join : plan.index("store_carts.parquet")]
 
 
 def test_place_filters_reach_the_scan(spark, tables):
@@ -50,10 +60,11 @@ def test_scans_read_only_the_columns_they_use(spark, tables):
     assert "ReadSchema: struct<order_date:date>" in plan
 
 
-def test_first_lines_use_a_partial_aggregate_not_a_customer_window(spark, tables):
-    plan = plan_text(jobs.repeat_revenue_by_month(spark, tables))
+@pytest.mark.parametrize("name", ["repeat_revenue_by_month", "city_repeat_sales", "state_repeat_lines"])
+def test_repeat_reports_read_the_lines_once(spark, tables, name):
+    plan = plan_text(getattr(jobs, name)(spark, tables))
     assert "partial_min" in plan
-    assert "Window" not in plan
+    assert plan.count("store_carts.parquet") == 1
 
 
 def test_numbering_reads_one_materialised_range_partitioning(spark, tables):

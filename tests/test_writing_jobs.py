@@ -101,8 +101,8 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf0001):
     output, checkpoint = f"{base}/result", f"{base}/checkpoint"
 
     def run():
-        start_monthly_revenue_stream(spark, incoming, store.products, store.delivery, output, checkpoint).await_caught_up()
-        return [tuple(r) for r in read_monthly_revenue(spark, output).collect()]
+        start_monthly_revenue_stream(spark, incoming, lambda: store, output, checkpoint).awaitTermination()
+        return [tuple(r) for r in read_monthly_revenue(spark, output, store).collect()]
 
     partial = run()
     second.write.mode("append").parquet(incoming)
@@ -117,13 +117,10 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf0001):
 def test_stream_over_a_single_table_file(spark, sf0001):
     store = load_store(spark, sf0001)
     base = scratch("stream-")
-    stream = start_monthly_revenue_stream(
-        spark, table_path(sf0001, "store_carts"), store.products, store.delivery,
-        f"{base}/result", f"{base}/checkpoint",
-    )
-    stream.await_caught_up()
-    assert not stream.months.is_cached
-    got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result").collect()]
+    start_monthly_revenue_stream(
+        spark, table_path(sf0001, "store_carts"), lambda: store, f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result", store).collect()]
     assert got == [tuple(r) for r in monthly_revenue(store).collect()]
 
 
@@ -135,12 +132,70 @@ def test_stream_counts_lines_of_unknown_orders_and_null_revenue(spark):
     store.carts.write.parquet(incoming)
     base = scratch("stream-")
     start_monthly_revenue_stream(
-        spark, incoming, store.products, store.delivery, f"{base}/result", f"{base}/checkpoint"
-    ).await_caught_up()
-    got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result").collect()]
+        spark, incoming, lambda: store, f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    got = [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result", store).collect()]
     assert got == [("2019-12-01", D("23")), ("2020-02-01", D("78")), ("2020-04-01", D("10")), (None, D("10"))]
 
 
+def test_stream_finds_orders_that_other_programs_add_later(spark):
+    """The files are written outside Spark, whose own writes would refresh what it remembers."""
+    import os
+    from datetime import date
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder, base = scratch("store-"), scratch("stream-")
+    tables = {
+        "store_products": {"product_id": ["P"], "category": ["c"], "subcategory": ["s"], "product_nm": ["n"],
+                           "price": pa.array([D("10.00")], pa.decimal128(12, 2))},
+        "store_customers": {"cust_id": ["C"], "cust_nm": ["n"], "category": ["Consumer"]},
+    }
+
+    def order(number: int, day: date) -> None:
+        text = {c: ["x"] for c in ("cust_id", "ship_mode", "state", "city", "zip_code")}
+        row = {"order_id": [f"O{number}"], "order_date": [day], "ship_date": [day]} | text
+        add("store_delivery", number, row)
+
+    def line(number: int, order_id: str) -> None:
+        row = {"order_id": [order_id], "product_id": ["P"], "id": pa.array([number], pa.int64()),
+               "quantity": pa.array([1], pa.int32()), "discount": pa.array([D("0.0000")], pa.decimal128(5, 4))}
+        add("store_carts", number, row)
+
+    def add(table: str, number: int, columns: dict) -> None:
+        os.makedirs(f"{folder}/{table}.parquet", exist_ok=True)
+        pq.write_table(pa.table(columns), f"{folder}/{table}.parquet/{number}.parquet")
+
+    def revenue() -> list[tuple]:
+        return [tuple(r) for r in read_monthly_revenue(spark, f"{base}/result", load_store(spark, folder)).collect()]
+
+    def start(**options):
+        return start_monthly_revenue_stream(
+            spark, f"{folder}/store_carts.parquet", lambda: load_store(spark, folder),
+            f"{base}/result", f"{base}/checkpoint", **options,
+        )
+
+    for table, columns in tables.items():
+        add(table, 0, columns)
+    order(1, date(2020, 1, 5))
+    line(1, "O1")
+    line(2, "O3")
+    running = start(available_now=False)
+    running.processAllAvailable()
+    assert revenue() == [("2020-01-01", D("10")), (None, D("10"))]
+    order(2, date(2020, 2, 5))
+    line(3, "O2")
+    running.processAllAvailable()
+    running.stop()
+    assert revenue() == [("2020-01-01", D("10")), ("2020-02-01", D("10")), (None, D("10"))]
+    order(3, date(2020, 3, 5))
+    line(4, "O3")
+    start().awaitTermination()
+    assert revenue() == [("2020-01-01", D("10")), ("2020-02-01", D("10")), ("2020-03-01", D("20"))]
+    assert revenue() == [tuple(r) for r in monthly_revenue(load_store(spark, folder)).collect()]
+
+
 def test_reports_run_on_the_clean_tables(spark, odd):
     from tillroll.plans.revenue import sales_totals
     from tillroll.sources.load import load_clean_store

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.delivery import delivery_status as _delivery_status
 from tillroll.operators.lines import order_lines, sales_lines as _sales_lines
 from tillroll.operators.sequence import purchase_sequence as _purchase_sequence
-from tillroll.plans import customers, delivery, exports, geography, overview, review, revenue
+from tillroll.plans import customers, delivery, exports, geography, overview, quality, review, revenue
 from tillroll.session import work_dir
 from tillroll.sources import load
 from tillroll.sources.store import delivery_scan as _delivery_scan
@@ -87,6 +87,14 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.top_products(_store(spark, tables_dir))
 
 
+def discount_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.discount_cost(_store(spark, tables_dir))
+
+
+def unmatched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_rows(_store(spark, tables_dir))
+
+
 # Customers
 
 
@@ -278,17 +286,14 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     Progress is kept per input folder, so a rerun resumes where the last one stopped.
     """
     base = _output_dir(spark, "monthly_revenue_stream", tables_dir)
-    store = _store(spark, tables_dir)
-    stream = start_monthly_revenue_stream(
+    start_monthly_revenue_stream(
         spark,
         table_path(tables_dir, "store_carts"),
-        store.products,
-        store.delivery,
+        lambda: _store(spark, tables_dir),
         output_path=f"{base}/result",
         checkpoint_path=f"{base}/checkpoint",
-    )
-    stream.await_caught_up()
-    return read_monthly_revenue(spark, f"{base}/result")
+    ).awaitTermination()
+    return read_monthly_revenue(spark, f"{base}/result", _store(spark, tables_dir))
 
 
 # Further reports

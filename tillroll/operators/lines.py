@@ -10,7 +10,7 @@ skewed partitions (a best-selling product) otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_revenue
@@ -26,6 +26,37 @@ def priced_lines(store: Store) -> DataFrame:
     ).withColumn("revenue", line_revenue())
 
 
+def sold_amounts() -> dict[str, Column]:
+    """Sums over lines that suffice to price them once their product is known.
+
+    ``price x sum(quantity x (1 - discount))`` is the revenue of all lines of one product.
+    """
+    paid = line_revenue(F.lit(1), "quantity", "discount")
+    return {
+        "paid_units": F.sum(paid),
+        "quantity": F.sum("quantity"),
+        "lines_cnt": F.count(F.lit(1)),
+    }
+
+
+def product_sales(store: Store) -> DataFrame:
+    """Per product with lines: its columns, ``revenue``, ``quantity`` and ``lines_cnt``.
+
+    The lines are summed per product first, so that a best-selling product reaches the join as
+    one row. Lines of an unknown product are dropped.
+    """
+    sums = [total.alias(name) for name, total in sold_amounts().items()]
+    sold = store.carts.groupBy("product_id").agg(*sums)
+    return sold.join(store.products.select(*PRODUCT_COLUMNS), "product_id").withColumn(
+        "revenue", sold_revenue()
+    )
+
+
+def sold_revenue() -> Column:
+    """Revenue of summed lines; NULL when the price or every discount is missing."""
+    return F.col("price") * F.col("paid_units")
+
+
 def order_revenue(store: Store) -> DataFrame:
     """Priced revenue per ``order_id`` found among the priced lines (NULL when none has one).
 

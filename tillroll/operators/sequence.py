@@ -127,42 +127,36 @@ def purchase_sequence(lines: DataFrame, partitions: int | None = None) -> DataFr
     )
 
 
-def first_lines(lines: DataFrame, *carry: str) -> DataFrame:
-    """Each customer's first line in purchase order, as ``cust_id`` plus the ``carry`` columns."""
-    first = lines.groupBy("cust_id").agg(F.min(purchase_key(*carry)).alias("_first"))
-    return first.select("cust_id", *[F.col(f"_first.{c}").alias(c) for c in carry])
-
-
 def repeat_summary(lines: DataFrame, period: str, revenue: str | None = None) -> DataFrame:
     """Per ``period`` value, lines left after dropping each customer's first line.
 
     Returns ``period, lines_cnt`` and, with ``revenue``, the unrounded sum of the remaining
     lines' revenue (NULLs skipped; NULL when none is left). Periods left with no line are
     absent. Exact copies of a first line are dropped once, as numbering would.
-    """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if revenue:
-        aggs += [F.sum(revenue).alias("_s"), F.count(revenue).alias("_k")]
-    totals = lines.groupBy(period).agg(*aggs)
 
-    carry = (period, revenue) if revenue else (period,)
-    first_aggs = [F.count(F.lit(1)).alias("_n1")]
-    if revenue:
-        first_aggs += [F.sum(revenue).alias("_s1"), F.count(revenue).alias("_k1")]
-    firsts = (
-        first_lines(lines, *carry)
-        .groupBy(F.col(period).alias("_p"))
-        .agg(*first_aggs)
+    One pass over the lines: they are summed per customer and period, with the first line of
+    each. A customer's very first line is the smallest of these, so it is taken off there. The
+    window sees one row per customer and period, never lines.
+    """
+    value = F.col(revenue) if revenue else F.lit(None).cast("decimal(38,6)")
+    sums = lines.groupBy("cust_id", period).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(value).alias("_sum"),
+        F.count(value).alias("_valued"),
+        F.min(purchase_key(value.alias("_value"))).alias("_first"),
+    )
+    earliest = F.row_number().over(Window.partitionBy("cust_id").orderBy("_first")) == 1
+    left = sums.select(period, "_lines", "_sum", "_valued", "_first._value", earliest.alias("_earliest"))
+    taken = F.when(F.col("_earliest"), F.col("_value"))
+    summary = left.groupBy(period).agg(
+        (F.sum("_lines") - F.count_if("_earliest")).alias("lines_cnt"),
+        (F.sum("_valued") - F.count(taken)).alias("_valued"),
+        (F.sum("_sum") - F.coalesce(F.sum(taken), F.lit(0))).alias("_sum"),
     )
-    joined = totals.join(firsts, totals[period].eqNullSafe(firsts["_p"]), "left")
-    lines_cnt = F.col("_n") - F.coalesce(F.col("_n1"), F.lit(0))
-    out = [F.col(period), lines_cnt.alias("lines_cnt")]
+    columns = [F.col(period), F.col("lines_cnt")]
     if revenue:
-        left = F.col("_k") - F.coalesce(F.col("_k1"), F.lit(0))
-        out.append(
-            F.when(left > 0, F.col("_s") - F.coalesce(F.col("_s1"), F.lit(0))).alias(revenue)
-        )
-    return joined.select(*out).where(F.col("lines_cnt") > 0)
+        columns.append(F.when(F.col("_valued") > 0, F.col("_sum")).alias(revenue))
+    return summary.where(F.col("lines_cnt") > 0).select(*columns)
 
 
 def first_purchase_dates(purchases: DataFrame) -> DataFrame:
@@ -183,7 +177,8 @@ def new_customers_per_month(purchases: DataFrame) -> DataFrame:
 def running_total(
     rows: DataFrame, order: list[Column], value: str, partitions: int | None = None
 ) -> DataFrame:
-    """Add ``position`` (1, 2, ... in ``order``) and ``running_value`` (sum of ``value`` so far).
+    """Add ``position`` (1, 2, ... in ``order``), ``running_value`` (sum of ``value`` so far)
+    and ``whole_value`` (its sum over all rows).
 
     ``order`` must be a total order (ties broken by a unique column). NULL values add 0. The
     rows are range-partitioned on ``order`` and written once to the checkpoint folder; each
@@ -205,6 +200,9 @@ def running_total(
     )
     # One row per range: this window's single group is bounded by the partition count.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     offsets = (
         ranged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("_value").alias("_s"))
@@ -212,6 +210,7 @@ def running_total(
             F.col("_part").alias("_o_part"),
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_n"),
             F.sum("_s").over(earlier).alias("_before_s"),
+            F.sum("_s").over(every).alias("whole_value"),
         )
     )
     joined = local.join(F.broadcast(offsets), local["_part"] == offsets["_o_part"], "inner")
@@ -219,4 +218,5 @@ def running_total(
         *rows.columns,
         (F.col("_pos") + F.col("_before_n")).cast("bigint").alias("position"),
         (F.col("_run") + F.coalesce(F.col("_before_s"), F.lit(0))).alias("running_value"),
+        "whole_value",
     )

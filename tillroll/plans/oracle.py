@@ -3,8 +3,8 @@
 They are written for DuckDB over views named ``store_customers``, ``store_products``,
 ``store_delivery`` and ``store_carts`` and use the reports' default parameters. The tests run
 each statement beside its Spark report and compare the rows; they take the long way where the
-reports take a short one (numbering lines instead of a minimum per customer, lateness as
-``ship - order - 1 >= allowance``), so the equivalence is tested too.
+reports take a short one (numbering lines instead of a minimum per customer), so the
+equivalence is tested too. Reports on lateness have no statement; worked-out rows test them.
 """
 
 from __future__ import annotations

@@ -1,30 +1,29 @@
 """Revenue by order month, kept current as order lines arrive.
 
-Order lines are read as a stream of appended Parquet files; products and orders are looked up
-as static tables (a stream-static join, inner for products, left outer for orders). The
-orders are reduced once to an order-to-month lookup, hash-partitioned by ``order_id`` and
-kept (memory, then disk) while the stream runs, so each micro-batch shuffles only its own
-lines to meet it instead of the whole order table. The running sums per month live in the
-stream's state, which is bounded by the number of months.
-After every micro-batch the complete current result replaces the output table, so a batch
-that is replayed after a failure writes the same rows again. The checkpoint records which
-files were processed and the state, so a stop and restart neither loses nor double counts a
-line.
+Order lines are read as a stream of appended Parquet files. After every batch a new version of
+the sums is written: settled lines by month and product, and lines whose order is not known yet
+by order and product, so that they can be matched when the order arrives. Orders and products
+are read afresh for every batch and every result, so rows that other programs add count too.
+
+A version is named by its batch and built from the one before. A batch that is replayed after
+a failure replaces its own version, so a stop and restart neither loses nor double counts a line, and
+readers use the newest complete version.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import line_revenue, month_label, rounded
-from tillroll.operators.lines import PRODUCT_COLUMNS
+from tillroll.functions.columns import month_label, rounded
+from tillroll.operators.lines import sold_amounts, sold_revenue
 from tillroll.sources.schemas import CARTS
+from tillroll.sources.store import Store
 
+SUMS = "settled boolean, month string, order_id string, product_id string, paid_units decimal(38,4)"
 _GLOB_CHARS = set("*?[]{}")
 
 
@@ -38,82 +37,95 @@ def stream_path(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def order_months(orders: DataFrame) -> DataFrame:
-    """``order_id`` and its order month, hash-partitioned by ``order_id`` for repeated joins."""
-    return orders.select("order_id", month_label().alias("month")).repartition("order_id")
+def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest completely written version in ``folder``, older than batch ``before``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = sorted(file.getPath().getParent().toString() for file in files)
+    if before is not None:
+        versions = [v for v in versions if v.rpartition("/")[2] < version_name(before)]
+    return versions[-1] if versions else None
 
 
-def monthly_revenue_updates(lines: DataFrame, products: DataFrame, months: DataFrame) -> DataFrame:
-    """Streaming aggregate: unrounded revenue per order month of the arriving lines.
-
-    ``months`` is the order-to-month lookup; lines of an order missing from it get a NULL
-    month.
-    """
-    priced = lines.join(products.select(*PRODUCT_COLUMNS), "product_id", "inner").withColumn(
-        "revenue", line_revenue()
-    )
-    dated = priced.join(months, "order_id", "left")
-    return dated.groupBy("month").agg(F.sum("revenue").alias("revenue"))
+def version_name(batch: int) -> str:
+    """Folder name of a batch's version; names sort in batch order."""
+    return f"batch-{batch:012d}"
 
 
-@dataclass
-class RevenueStream:
-    """A running monthly revenue stream and the order lookup it keeps while running."""
-
-    query: StreamingQuery
-    months: DataFrame
+def settle(sums: DataFrame, orders: DataFrame) -> DataFrame:
+    """Match waiting sums with ``orders`` and sum what is settled by month and product."""
+    months = orders.select("order_id", month_label().alias("found"), F.lit(True).alias("known"))
+    waiting = sums.where(~F.col("settled")).join(months, "order_id", "left").select(
+        F.col("known").isNotNull().alias("settled"),
+        F.col("found").alias("month"),
+        F.when(F.col("known").isNull(), F.col("order_id")).alias("order_id"),
+        "product_id",
+        "paid_units",
+    )
+    keys = ["settled", "month", "order_id", "product_id"]
+    together = sums.where("settled").unionByName(waiting).groupBy(*keys)
+    return together.agg(F.sum("paid_units").cast("decimal(38,4)").alias("paid_units"))
 
-    def await_caught_up(self) -> None:
-        """Wait for a stream started with ``available_now`` to finish, then release the lookup."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            self.months.unpersist()
 
-    def stop(self) -> None:
-        """Stop the stream and release the lookup."""
-        try:
-            self.query.stop()
-        finally:
-            self.months.unpersist()
+def revenue_of(sums: DataFrame, store: Store) -> DataFrame:
+    """Revenue by month of the summed lines; lines of unknown orders form a NULL month."""
+    by_product = settle(sums, store.delivery).groupBy("month", "product_id").agg(
+        F.sum("paid_units").cast("decimal(24,4)").alias("paid_units")
+    )
+    priced = by_product.join(store.products.select("product_id", "price"), "product_id")
+    return priced.groupBy("month").agg(rounded(F.sum(sold_revenue()), 0).alias("revenue"))
 
 
 def start_monthly_revenue_stream(
     spark: SparkSession,
     lines_path: str,
-    products: DataFrame,
-    orders: DataFrame,
+    open_store: Callable[[], Store],
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> RevenueStream:
-    """Start the stream; with ``available_now`` it processes what is there and stops."""
+) -> StreamingQuery:
+    """Start the stream; with ``available_now`` it processes what is there and stops.
+
+    ``open_store`` opens the tables anew on every call. Under ``output_path``, ``sums`` holds the
+    versions of the sums and ``revenue`` the result after each batch.
+    """
     reader = spark.readStream.schema(CARTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(stream_path(lines_path))
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.select("month", rounded("revenue", 0).alias("revenue")).write.mode("overwrite").parquet(
-            output_path
+    def add(batch: DataFrame, number: int) -> None:
+        session, store, name = batch.sparkSession, open_store(), version_name(number)
+        sums = batch.groupBy("order_id", "product_id").agg(sold_amounts()["paid_units"].alias("paid_units"))
+        sums = sums.select(
+            F.lit(False).alias("settled"),
+            F.lit(None).cast("string").alias("month"),
+            "order_id",
+            "product_id",
+            F.col("paid_units").cast("decimal(38,4)").alias("paid_units"),
         )
+        if last := newest_version(session, f"{output_path}/sums", before=number):
+            sums = sums.unionByName(session.read.schema(SUMS).parquet(last))
+        written = f"{output_path}/sums/{name}"
+        settle(sums, store.delivery).write.mode("overwrite").parquet(written)
+        result = revenue_of(session.read.schema(SUMS).parquet(written), store)
+        result.write.mode("overwrite").parquet(f"{output_path}/revenue/{name}")
 
-    months = order_months(orders).persist(StorageLevel.MEMORY_AND_DISK)
     writer = (
-        monthly_revenue_updates(lines, products, months)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
+        reader.parquet(stream_path(lines_path))
+        .writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(add)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    try:
-        return RevenueStream(writer.start(), months)
-    except Exception:
-        months.unpersist()
-        raise
+    return (
+        writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    ).start()
 
 
-def read_monthly_revenue(spark: SparkSession, output_path: str) -> DataFrame:
-    """The stream's current result, sorted by month with the NULL month last."""
-    return spark.read.parquet(output_path).orderBy(F.col("month").asc_nulls_last())
+def read_monthly_revenue(spark: SparkSession, output_path: str, store: Store) -> DataFrame:
+    """Revenue by month of all lines so far, sorted with the NULL month last.
+
+    Lines that waited for their order are matched with the orders of ``store``.
+    """
+    last = newest_version(spark, f"{output_path}/sums")
+    sums = spark.read.schema(SUMS).parquet(last) if last else spark.createDataFrame([], SUMS)
+    return revenue_of(sums, store).orderBy(F.col("month").asc_nulls_last())

@@ -26,7 +26,7 @@ PIECE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Stretches of text that a worker remembers, some 200 to 350 bytes each.
-MEMORY_ENTRIES = 1_000_000
+MEMORY_ENTRIES = 600_000
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -47,12 +47,12 @@ class StretchMemory(dict):
     moves back, and the rest is forgotten at the next change.
     """
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, entries: int | None = None):
         super().__init__()
-        self.make, self.older = make, {}
+        self.make, self.older, self.entries = make, {}, entries or MEMORY_ENTRIES
 
     def __missing__(self, stretch: str):
-        if len(self) >= MEMORY_ENTRIES // 2:
+        if len(self) >= self.entries // 2:
             self.older = dict(self)
             self.clear()
         value = self.older.get(stretch)
@@ -75,8 +75,8 @@ def stretches(text: str) -> list[str]:
 class StretchTable:
     """What ``make`` returns for every stretch of a text, remembered by stretch."""
 
-    def __init__(self, make: Callable):
-        self.after_space = StretchMemory(lambda rest: make(" " + rest)).__getitem__
+    def __init__(self, make: Callable, entries: int | None = None):
+        self.after_space = StretchMemory(lambda rest: make(" " + rest), entries).__getitem__
         self.plain = StretchMemory(make).__getitem__
 
     def of(self, text: str) -> list:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.shingles import mix, shingle_sets
+from tillroll.llm.shingles import mix, shingle_sets, small_batches
 from tillroll.session import work_dir
 
 # Shingles in more than so many texts are frequent; at most so many, the most frequent, count as such.
@@ -184,7 +184,7 @@ class _Join:
         width = self.width
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 sets = list(shingle_sets(batch["text"], width))
                 columns = [
                     batch["doc_id"],
@@ -210,7 +210,7 @@ class _Join:
                     [pa.array(tokens.view(np.int64)), pa.array(texts)], ["token", "texts"]
                 )
 
-            for batch in batches:
+            for batch in small_batches(batches):
                 for tokens in shingle_sets(batch["text"], width):
                     waiting.append(tokens[: np.searchsorted(tokens, limit)])
                     size += len(waiting[-1])
@@ -237,7 +237,7 @@ class _Join:
         known = self.spark.sparkContext.broadcast(frequent)
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 sets = [s for s in shingle_sets(batch["text"], width) if len(s)]
                 signed = [signatures(s, known.value, percent) for s in sets]
                 if not signed:
@@ -303,7 +303,7 @@ class _Join:
             wanted = F.broadcast(wanted)
 
         def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 sets = list(shingle_sets(batch["text"], width))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([node_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],

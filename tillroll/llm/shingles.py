@@ -82,6 +82,13 @@ def _block_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[n
             yield mix(whole)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few sets are in memory at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Yield each text's sorted distinct shingle hashes; a null text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")

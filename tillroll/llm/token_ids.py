@@ -6,15 +6,19 @@ import os
 from functools import cache
 
 import numpy as np
+import regex
 
-from tillroll.llm.bpe import StretchTable
+from tillroll.llm.bpe import PIECE_PATTERN, StretchMemory, StretchTable
+
+# What a worker remembers, at about 200 bytes an entry.
+KNOWN_PIECES, KNOWN_STRETCHES = 300_000, 800_000
 
 
 class TextEncoder:
-    """Encode texts with a tokenizer file, asking the library once per distinct stretch.
+    """Encode texts with a tokenizer file, asking the library once per distinct word.
 
-    Byte-level tokenizers of this family encode every stretch of text between white space on
-    its own, so a text's ids are its stretches' ids in order. A text that holds an added token
+    Byte-level tokenizers of this family encode every word, number and run of symbols or white
+    space on its own, so a text's ids are its pieces' ids in order. A text that holds an added token
     goes to the library whole. Truncation and padding settings of the file are not applied.
     """
 
@@ -26,13 +30,19 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.table = StretchTable(self.ask)
+        self.split = regex.compile(PIECE_PATTERN).findall
+        self.pieces = StretchMemory(self.ask, KNOWN_PIECES)
+        self.table = StretchTable(self.join, KNOWN_STRETCHES)
 
     def ask(self, text: str) -> bytes:
         """The library's ids of one text."""
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def join(self, stretch: str) -> bytes:
+        """Ids of a stretch from those of its words and symbols, most of which are known."""
+        return b"".join([self.pieces[piece] for piece in self.split(stretch)])
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, four bytes each; a null text has none."""
         if not text:

@@ -38,8 +38,11 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences; one row per piece."""
-    return packing.pack_documents(docs)
+    """Pack the documents into training sequences; one row per piece.
+
+    The workers also serve the other stages, so they remember fewer encoded words.
+    """
+    return packing.pack_documents(docs, remembered=200_000)
 
 
 STAGES = [

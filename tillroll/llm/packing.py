@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import default_tokenizer_path
-from tillroll.llm.token_ids import encoder_at
+from tillroll.llm.token_ids import REMEMBERED, encoder_at
 
 SEQUENCE_TOKENS = 2048
 # A group is packed once it holds so many tokens, whatever the size of the corpus.
@@ -78,6 +78,7 @@ def pack_documents(
     end_id: int = 1,
     capacity: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Pack every document of ``docs``; one row per piece.
 
@@ -85,12 +86,13 @@ def pack_documents(
     that id alone. Columns: ``doc_id``; ``start`` and ``length`` of the piece in its document;
     ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers; ``doc_tokens`` of the
     document; ``sequence_id``; and ``offset`` in the sequence, without gaps from 0. Repeated
-    rows are packed as often as they occur; other columns are ignored. No shuffle.
+    rows are packed as often as they occur; other columns are ignored. No shuffle. ``remembered``
+    bounds the stretches of text that each worker keeps encoded, 200 bytes each.
     """
     tokenizer_path = tokenizer_path or default_tokenizer_path()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoder_at(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_at(tokenizer_path, remembered), np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         keys, ids, size = [], [], 0
 

@@ -10,8 +10,8 @@ import regex
 
 from tillroll.llm.bpe import PIECE_PATTERN, StretchMemory, StretchTable
 
-# What a worker remembers, at about 200 bytes an entry.
-KNOWN_PIECES, KNOWN_STRETCHES = 300_000, 800_000
+# Stretches of text that a worker remembers, and a third as many words, at 200 bytes each.
+REMEMBERED = 800_000
 
 
 class TextEncoder:
@@ -22,7 +22,7 @@ class TextEncoder:
     goes to the library whole. Truncation and padding settings of the file are not applied.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -31,8 +31,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = regex.compile(PIECE_PATTERN).findall
-        self.pieces = StretchMemory(self.ask, KNOWN_PIECES)
-        self.table = StretchTable(self.join, KNOWN_STRETCHES)
+        self.pieces = StretchMemory(self.ask, remembered // 3)
+        self.table = StretchTable(self.join, remembered)
 
     def ask(self, text: str) -> bytes:
         """The library's ids of one text."""
@@ -53,6 +53,6 @@ class TextEncoder:
 
 
 @cache
-def encoder_at(path: str) -> TextEncoder:
+def encoder_at(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once per worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)

@@ -137,9 +137,10 @@ def avg_lines_per_order(store: Store, segment: str = "Corporate") -> DataFrame:
 
 def avg_units_per_order(store: Store, segment: str = "Corporate") -> DataFrame:
     """Orders with any line and their mean units per order (1 place)."""
-    c = _basket_columns()
-    return _segment_order_facts(store, scoped_orders(store, segment=segment)).agg(
-        c["orders_with_lines_cnt"].alias("orders_cnt"), c["avg_quantity"].alias("avg_quantity")
+    units = store.carts.groupBy("order_id").agg(F.sum("quantity").alias("units"))
+    return scoped_orders(store, segment=segment).join(units, "order_id").agg(
+        F.count(F.lit(1)).alias("orders_cnt"),
+        mean(F.sum("units"), F.count("units"), 1).alias("avg_quantity"),
     )
 
 

@@ -14,6 +14,7 @@ from tillroll.llm import bpe, exact_dedup, near_dedup, packing, pseudonyms, toke
 from tillroll.llm import url_trust, vector_search, web_archives
 from tillroll.llm.components import connected_components
 from tillroll.llm.elias_fano import EliasFano
+from tillroll.llm.token_ids import TextEncoder
 
 # Made-up texts: white space of all kinds, an added token, other scripts, repeats, a long one.
 TEXTS = [
@@ -59,6 +60,18 @@ def test_bpe_splits_at_every_character_like_the_library(library):
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_never_change_the_ids(library):
+    """Random texts of awkward characters, with memories small enough to forget all the time."""
+    own = bpe.tokenizer_at(bpe.default_tokenizer_path())
+    encoder = TextEncoder(bpe.default_tokenizer_path(), remembered=60)
+    random = np.random.default_rng(3)
+    parts = ["a", "word", " ", " ", " ", "\n", "\t", "\x1c", "!", "?", "'s", "9", "é", "字", "\u0301", "<|endoftext|>"]
+    for size in random.integers(0, 14, 3000):
+        text = "".join(random.choice(parts, size))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids == own.encode(text)
+
+
 def test_bpe_memory_is_bounded(monkeypatch):
     monkeypatch.setattr(bpe, "MEMORY_ENTRIES", 10)
     memory = bpe.StretchMemory(str.upper)

@@ -51,10 +51,20 @@ class StretchMemory(dict):
         super().__init__()
         self.make, self.older, self.entries = make, {}, entries or MEMORY_ENTRIES
 
-    def __missing__(self, stretch: str):
+    def age(self) -> None:
+        """Let the entries become the older half once they fill their own."""
         if len(self) >= self.entries // 2:
             self.older = dict(self)
             self.clear()
+
+    def learn(self, stretches: list[str], make_all: Callable) -> None:
+        """Remember what ``make_all`` yields for those of ``stretches`` not known yet."""
+        self.age()
+        new = [s for s in set(stretches) if s not in self and s not in self.older]
+        self.update(make_all(new))
+
+    def __missing__(self, stretch: str):
+        self.age()
         value = self.older.get(stretch)
         if value is None:
             value = self.make(stretch)
@@ -63,7 +73,8 @@ class StretchMemory(dict):
 
 
 # Text splits safely before any run of white space: no piece has white space after other text.
-_STRETCHES = re.compile(r"\s*\S+|\s+")
+# The separators U+001C to U+001F are white space to Python but symbols to the split pattern.
+_STRETCHES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -73,16 +84,24 @@ def stretches(text: str) -> list[str]:
 
 
 class StretchTable:
-    """What ``make`` returns for every stretch of a text, remembered by stretch."""
+    """What ``make`` returns for every stretch of a text, remembered by stretch.
 
-    def __init__(self, make: Callable, entries: int | None = None):
-        self.after_space = StretchMemory(lambda rest: make(" " + rest), entries).__getitem__
+    ``make_all``, if given, makes many words that follow a space at once: it takes them without
+    the space and yields pairs of word and value, for as many of them as it can.
+    """
+
+    def __init__(self, make: Callable, entries: int | None = None, make_all: Callable | None = None):
+        self.words = StretchMemory(lambda rest: make(" " + rest), entries)
+        self.after_space = self.words.__getitem__
         self.plain = StretchMemory(make).__getitem__
+        self.make_all = make_all
 
     def of(self, text: str) -> list:
         """One value per stretch; a text with only single spaces inside splits fastest."""
         if not text[:1].isspace() and not text[-1:].isspace() and not _SPACE_RUN.search(text):
             first, *others = text.split(" ")
+            if self.make_all:
+                self.words.learn(others, self.make_all)
             return [self.plain(first), *map(self.after_space, others)] if text else []
         return list(map(self.plain, stretches(text)))
 

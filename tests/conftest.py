@@ -13,7 +13,14 @@ import pytest
 
 from tillroll.session import build_session
 
-STORE_TABLES = ("store_customers", "store_products", "store_delivery", "store_carts")
+STORE_TABLES = (
+    "store_customers",
+    "store_products",
+    "store_delivery",
+    "store_carts",
+    "store_costs",
+    "store_promises",
+)
 
 
 def data_root() -> str:

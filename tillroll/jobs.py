@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.delivery import delivery_status as _delivery_status
 from tillroll.operators.lines import order_lines, sales_lines as _sales_lines
 from tillroll.operators.sequence import purchase_sequence as _purchase_sequence
-from tillroll.plans import customers, delivery, exports, geography, overview, quality, review, revenue
+from tillroll.plans import customers, decisions, delivery, exports, geography, overview, quality, review, revenue
 from tillroll.session import work_dir
 from tillroll.sources import load
+from tillroll.sources.schemas import COSTS, PROMISES
 from tillroll.sources.store import delivery_scan as _delivery_scan
 from tillroll.sources.store import load_store, table_path
 from tillroll.streaming.revenue import read_monthly_revenue, start_monthly_revenue_stream
@@ -317,3 +318,34 @@ def product_revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.state_monthly_trend(_store(spark, tables_dir))
+
+
+# Decisions
+
+
+def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and profit per product; also reads ``store_costs``."""
+    costs = spark.read.schema(COSTS).parquet(table_path(tables_dir, "store_costs"))
+    return decisions.product_profit(_store(spark, tables_dir), costs)
+
+
+def promise_keeping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels later than promised; also reads ``store_promises``."""
+    promises = spark.read.schema(PROMISES).parquet(table_path(tables_dir, "store_promises"))
+    return decisions.promise_keeping(_store(spark, tables_dir), promises)
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.customer_rfm(_store(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.bought_together(_store(spark, tables_dir))
+
+
+def store_site_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.store_site_selection(_store(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decisions.demand_forecast(_store(spark, tables_dir))

@@ -55,6 +55,19 @@ DELIVERY = StructType(
     ]
 )
 
+COSTS = StructType(
+    [
+        StructField("cost_id", LongType()),
+        StructField("product_id", StringType()),
+        StructField("valid_from", DateType()),
+        StructField("unit_cost", DecimalType(12, 2)),
+    ]
+)
+
+PROMISES = StructType(
+    [StructField("order_id", StringType()), StructField("promised_date", DateType())]
+)
+
 # File name stem of each table and its schema; keys are the primary key of each table.
 TABLES = {
     "store_customers": (CUSTOMERS, "cust_id"),

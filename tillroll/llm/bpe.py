@@ -93,7 +93,7 @@ class StretchTable:
     def __init__(self, make: Callable, entries: int | None = None, make_all: Callable | None = None):
         self.words = StretchMemory(lambda rest: make(" " + rest), entries)
         self.after_space = self.words.__getitem__
-        self.plain = StretchMemory(make).__getitem__
+        self.plain = StretchMemory(make, entries).__getitem__
         self.make_all = make_all
 
     def of(self, text: str) -> list:

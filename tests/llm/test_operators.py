@@ -166,6 +166,41 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other[1].text != found[1].text
 
 
+# Made-up phone numbers, dates and secrets, each with the text around it that must stay.
+FORMS = [
+    "call (|743) 555-3824| now", "|743-555-3824|.", "|743.555.3824|", "1-|743-555-3824|", "+1 |743 555 3824| 12 times",
+    "+34 |912 34 56 78| 2024", "+34|912345678|", "0034 |912 34 56 78|", "tel. |912 34 56 78|", "|91 234 56 78|",
+    "0|1 23 45 67 89| 12", "+33 |1 23 45 67 89|", "+44 (0)|20 7946 0958|", "0|20 7946 0958|", "+353 |1 234 5678|",
+    "0|30/1234567|", "(0|30) 123456|", "+49 |30 123456|",
+    "|28.02.2024|.", "|28/02/2024|", "|28-02-2024|", "|3.4.2024|", "|12/25/2024|", "|2024/02/28|", "|28.02.24|",
+    "|28 February 2024|", "|February 28, 2024|", "|28. März 2024|", "le |28 février 2024|", "|28 de febrero de 2024|",
+    'token = "|9c8b45435718dcc700c184a7e303cdc64c6a8f7f|"', "TOKEN = '|9C8B45435718DCC700C184A7E303CDC64C6A8F7F|'",
+    '{"api_key": "|Xy-12_abcDEF|"}',
+]
+# Almost such values: no date of the calendar, versions, amounts, short words, digits alone.
+OTHERS = ["30.02.2024", "45/13/2024", "1.2.10", "612 345 678", "1,000,000.50", 'token = "none"', "7435553824", "may 2024"]
+
+
+def test_pseudonyms_know_every_usual_form(spark):
+    rows = [(i, form.replace("|", "")) for i, form in enumerate(FORMS + OTHERS)]
+    found = by_id(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id int, text string"), "key", "n"))
+    new = {}
+    for i, form in enumerate(FORMS):
+        before, value, after = form.split("|")
+        assert found[i].n == 1, form
+        assert found[i].text.startswith(before) and found[i].text.endswith(after), (form, found[i].text)
+        new[form] = found[i].text[len(before) : len(found[i].text) - len(after)]
+        assert new[form] != value
+    assert [found[len(FORMS) + i].text for i in range(len(OTHERS))] == OTHERS
+    digits = lambda form: re.sub(r"\D", "", new[form])
+    assert len({digits(form) for form in FORMS[:5]}) == len({digits(form) for form in FORMS[5:9]}) == 1
+    assert digits(FORMS[10]) == digits(FORMS[11]) and digits(FORMS[12]) == digits(FORMS[13])
+    assert new["|28.02.2024|."] == new["|28/02/2024|"].replace("/", ".") == new["|28-02-2024|"].replace("-", ".")
+    month, day, _ = map(int, new["|12/25/2024|"].split("/"))
+    assert month <= 12 < day
+    assert re.fullmatch("[0-9a-f]{40}", new[FORMS[30]]) and re.fullmatch("[0-9A-F]{40}", new[FORMS[31]])
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(12 * 7).select(F.array(F.col("id") % 12, F.floor(F.col("id") / 12)).alias("v"))
     sizes = F.array(F.lit(12), F.lit(7)).cast("array<long>")

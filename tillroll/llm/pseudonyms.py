@@ -5,6 +5,12 @@ the calendar). The variable characters of a value are permuted by a keyed Feiste
 their own ranges: digits stay digits and letters stay letters, a card number keeps a right check digit
 and a date stays a date. Equal values get equal pseudonyms in every document, different values
 different ones. Everything is built from SQL functions.
+
+Found are e-mail and IPv4 addresses, social security and card numbers, AKIA keys, quoted values of
+at least eight characters that are assigned to a name like ``token`` or ``password``, phone numbers
+in international form or in usual national groupings, and dates with the month as a number or
+a name. Phone numbers without any separator need a leading +. Unquoted secrets, local numbers without
+an area code, dates without a year and names of people are not found.
 """
 
 from __future__ import annotations
@@ -17,17 +23,56 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # A date is a day counted from 1900-01-01 in 200 blocks of 365 days; others are left alone.
 FIRST_DAY, DAY_BLOCKS, BLOCK_DAYS = "1900-01-01", 200, 365
+# Years of two digits are those from 1970 to 2069, in 100 such blocks.
+FIRST_SHORT_DAY, SHORT_DAY_BLOCKS = "1970-01-01", 100
+# Twelve names a row.
+MONTHS = """
+january february march april may june july august september october november december
+jan feb mar apr may jun jul aug sep oct nov dec
+januar februar märz april mai juni juli august september oktober november dezember
+janvier février mars avril mai juin juillet août septembre octobre novembre décembre
+enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+""".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_YEAR, _DAY = r"(?:19|20)\d\d", r"[0-3]?\d"
+_MONTH = f"(?iu:{'|'.join(sorted(set(MONTHS), key=lambda name: (-len(name), name)))})"
+_DATES = [
+    *(rf"{_YEAR}{dot}[01]?\d{dot}{_DAY}" for dot in (r"\.", "/")),
+    *(rf"{_DAY}{dot}{_DAY}{dot}{_YEAR}|[0-3]\d{dot}[0-3]\d{dot}\d\d" for dot in (r"\.", "/")),
+    rf"{_DAY}(?:\.|st|nd|rd|th|er)?[ -](?:de |of )?{_MONTH}[.,]?[ -](?:del? )?{_YEAR}",
+    rf"(?=[A-Za-z]){_MONTH}\.? {_DAY}(?:st|nd|rd|th)?,? {_YEAR}",
+]
+# One more digit of a phone number, with what may stand before it.
+_NEXT = r"(?:\)?[ \u00a0./-]?\(?\d)"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d)"
+_PHONES = [
+    # Countries whose numbers all have one length, so that a number that follows is not taken in.
+    r"(?:(?<!\w)\+|(?<![\w.,+/-])00 ?(?=\d{1,3}[ .(/-]))(?:"
+    rf"(?:(?:1|7|30|44|52|57|9[01])(?: ?\(0\))?{_NEXT}{{10}}"
+    rf"|(?:27|3[134]|4[018]|61|351|42[01])(?: ?\(0\))?{_NEXT}{{9}}"
+    rf"|(?:4[57]|65){_NEXT}{{8}})(?!\w)"
+    rf"|[1-9]{_NEXT}{{7,14}}(?!\w|[./-]\d))",
+    r"(?<!\w)(?:1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    r"(?<![\w.,+/-])(?:(?:1-)?\d{3}-\d{3}-\d{4}|(?:1\.)?\d{3}\.\d{3}\.\d{4}"
+    r"|(?:1 )?[2-9]\d\d [2-9]\d\d \d{4})(?!\w|[./-]\d)",
+    r"(?<![\w.,+/-])0[1-9](?:[ .-]\d\d){4}(?!\w|[./-]\d)",
+    rf"(?<![\w.,+/-])(?=\(?0\d{{1,4}}\)?[ /-])\(?0[1-9]{_NEXT}{{7,10}}(?!\w|[./-]\d)",
+    r"(?<![\w.,+/-])(?:[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|[5-9]\d\d-\d{3}-\d{3})(?!\w|[ ./-]\d)",
+]
+_EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
+    "email": _EMAIL,
+    "access_key": _ACCESS_KEY,
+    "secret": r"(?i:token|secret|passwor[dt]|passwd|pwd|passphrase|(?:api|access|private|auth)[_-]?key)"
+    rf"""[\w-]*+["']?\s*+(?::|=>?)\s*+["'](?!(?:{_EMAIL}|{_ACCESS_KEY})["'])[^\s"']{{8,}}+["']""",
     "address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
-    "date": r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])",
+    "date": rf"(?<![\w-])(?:{_YEAR}-[01]\d-[0-3]\d|{_DAY}-{_DAY}-{_YEAR})(?![\w-])"
+    rf"|(?<!\w|\d[./])(?:{'|'.join(_DATES)})(?!\w|[./]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?"
-    r"(?:\(?\d{1,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\d(?:[ .-]\d\d){4})(?!\w)",
     "card": r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])",
+    "phone": "|".join(_PHONES),
 }
 ANY_VALUE = "|".join(PATTERNS.values())
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -81,14 +126,14 @@ def _refill(shape: Column, digits: Column) -> Column:
     return _let(digits, fill)
 
 
-def _permute_text(text: Column, key: str, kind: str) -> Column:
-    """Permute digits and ASCII letters within their own class; keep the other characters."""
+def _permute_text(text: Column, key: str, kind: str, letters: int = 26) -> Column:
+    """Permute digits and the first ASCII ``letters`` within their own class; keep the other characters."""
 
     def alphabet(char: Column) -> Column:
         return (
             F.when(char.rlike("^[0-9]$"), _DIGITS)
-            .when(char.rlike("^[a-z]$"), _LOWER)
-            .when(char.rlike("^[A-Z]$"), _UPPER)
+            .when(char.rlike(f"^[a-{_LOWER[letters - 1]}]$"), _LOWER[:letters])
+            .when(char.rlike(f"^[A-{_UPPER[letters - 1]}]$"), _UPPER[:letters])
             .otherwise(char)
         )
 
@@ -129,9 +174,32 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    """Country code and leading zeros stay, and the first other digit does not become zero. So the
+    national and the international form of a number keep the same digits."""
+    country = F.regexp_extract(value, rf"^(?:(?:\+|00 ?){_COUNTRY}|1(?=[ .(-]))", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _refill(rest, _permute_text(_digits(rest), key, "phone")))
+
+    def moved(digits: Column) -> Column:
+        body = F.split(F.regexp_replace(digits, "^0+", ""), "").cast("array<long>")
+        least = F.transform(body, lambda _, at: (at == 0).cast("long"))
+        permuted = _let(
+            F.transform(least, lambda low: 10 - low),
+            lambda sizes: permute(F.zip_with(body, least, lambda v, low: v - low), sizes, key, "phone"),
+        )
+        number = F.array_join(F.zip_with(permuted, least, lambda v, low: v + low), "")
+        return F.concat(F.regexp_extract(digits, "^0*", 0), number)
+
+    replaced = F.concat(country, _refill(rest, _let(_digits(rest), moved)))
+    return F.when(_digits(rest).rlike("[1-9]"), replaced).otherwise(value)
+
+
+def _secret(value: Column, key: str) -> Column:
+    """Only the quoted part changes; a long hexadecimal one stays hexadecimal."""
+    parts = r"""(?s)^(.*?[:=]>?\s*["'])(.*)(["'])$"""
+    name, secret, end = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
+    hexadecimal = secret.rlike("^(?:[0-9a-f]{16,}|[0-9A-F]{16,})$")
+    permuted = F.when(hexadecimal, _permute_text(secret, key, "secret", letters=6))
+    return F.concat(name, permuted.otherwise(_permute_text(secret, key, "secret")), end)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -141,16 +209,68 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    parts = F.array(F.floor(day / BLOCK_DAYS), day % BLOCK_DAYS).cast("array<long>")
-    sizes = F.array(F.lit(DAY_BLOCKS), F.lit(BLOCK_DAYS)).cast("array<long>")
-    days = F.aggregate(
-        permute(parts, sizes, key, "date"),
-        F.lit(0).cast("long"),
-        lambda total, part: total * BLOCK_DAYS + part,
-    ).cast("int")
-    replaced = F.date_add(F.lit(FIRST_DAY).cast("date"), days).cast("string")
-    return F.when(day.between(0, DAY_BLOCKS * BLOCK_DAYS - 1), replaced).otherwise(value)
+    """Another date in the same form. Numbers are read day first, and month first only where the
+    second is no month; those become dates of which the same holds."""
+    names = F.array(*map(F.lit, MONTHS))
+    token = rf"\d+|{_MONTH}"
+
+    def number(part: Column) -> Column:
+        named = (F.array_position(names, F.lower(part)) - 1) % 12 + 1
+        return F.when(part.rlike(r"^\d"), part.try_cast("int")).otherwise(named.cast("int"))
+
+    def moved(parts: Column) -> Column:
+        first, second, third = (number(F.get(parts, F.lit(at))) for at in range(3))
+        year_first, short = F.length(F.get(parts, F.lit(0))) == 4, F.length(F.get(parts, F.lit(2))) == 2
+        year_first &= F.get(parts, F.lit(0)).rlike(r"^\d")
+        short &= ~year_first
+        name_first, swapped = F.get(parts, F.lit(0)).rlike(r"^\D"), ~year_first & (second > 12)
+        numbers_swapped = swapped & ~name_first
+        month_first = name_first | swapped
+        year = F.when(year_first, first).when(short, third + F.when(third < 70, 2000).otherwise(1900)).otherwise(third)
+        month = F.when(month_first, first).otherwise(second)
+        day = F.when(year_first, third).when(month_first, second).otherwise(first)
+        start = F.when(short, FIRST_SHORT_DAY).otherwise(FIRST_DAY).cast("date")
+        blocks = F.when(short, SHORT_DAY_BLOCKS).otherwise(DAY_BLOCKS).cast("long")
+
+        def step(days: Column) -> Column:
+            split = F.array(F.floor(days / BLOCK_DAYS), days % BLOCK_DAYS).cast("array<long>")
+            sizes = F.array(blocks, F.lit(BLOCK_DAYS).cast("long"))
+            return F.aggregate(
+                permute(split, sizes, key, "date"),
+                F.lit(0).cast("long"),
+                lambda total, part: total * BLOCK_DAYS + part,
+            ).cast("int")
+
+        def again(days: Column, _: Column) -> Column:
+            wrong = numbers_swapped & (F.dayofmonth(F.date_add(start, days)) <= 12)
+            return F.when(wrong, step(days)).otherwise(days)
+
+        def written(date: Column) -> Column:
+            def put(part: Column, at: Column) -> Column:
+                is_year = at == F.when(year_first, 0).otherwise(2)
+                is_month = at == F.when(month_first, 0).otherwise(1)
+                value = F.when(is_year, F.year(date)).when(is_month, F.month(date)).otherwise(F.dayofmonth(date))
+                digits = F.when(is_year & short, value % 100).otherwise(value).cast("string")
+                padded = F.lpad(digits, F.greatest(F.length(part), F.length(digits)), "0")
+                known = F.array_position(names, F.lower(part)).cast("int")
+                name = F.get(names, known - 1 - (known - 1) % 12 + F.month(date) - 1)
+                name = F.when(part == F.upper(part), F.upper(name)).when(
+                    part == F.lower(part), name
+                ).otherwise(F.initcap(name))
+                return F.when(part.rlike(r"^\d"), padded).otherwise(name)
+
+            between = F.split(value, token, -1)
+            filled = F.zip_with(between, F.transform(parts, put), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+            return F.array_join(filled, "")
+
+        def replaced(days: Column) -> Column:
+            walked = F.aggregate(F.sequence(F.lit(1), F.lit(50)), step(days), again)
+            known = days.between(0, blocks * BLOCK_DAYS - 1)
+            return F.when(known, _let(F.date_add(start, walked), written)).otherwise(value)
+
+        return _let(F.datediff(F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"), start), replaced)
+
+    return _let(F.regexp_extract_all(value, F.lit(token), F.lit(0)), moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -163,11 +283,12 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.rlike(whole["email"]), email)
         .when(value.rlike(whole["access_key"]), access_key)
+        .when(value.rlike(whole["secret"]), _secret(value, key))
         .when(value.rlike(whole["address"]), _address(value, key))
         .when(value.rlike(whole["date"]), _date(value, key))
         .when(value.rlike(whole["social"]), social)
-        .when(value.rlike(whole["phone"]), _phone(value, key))
-        .otherwise(_card(value, key))
+        .when(value.rlike(whole["card"]), _card(value, key))
+        .otherwise(_phone(value, key))
     )
 
 

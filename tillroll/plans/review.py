@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import order_facts, order_revenue
-from tillroll.plans import customers, delivery, geography, overview, revenue
+from tillroll.plans import customers, decisions, delivery, geography, overview, quality, revenue
 from tillroll.sources.store import Store
 
 # Report name and how to build it from the store, with default parameters.
@@ -68,6 +68,12 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "repeat_interval": customers.repeat_interval,
     "product_revenue_pareto": revenue.product_revenue_pareto,
     "state_monthly_trend": geography.state_monthly_trend,
+    "discount_cost": revenue.discount_cost,
+    "unmatched_rows": quality.unmatched_rows,
+    "customer_rfm": decisions.customer_rfm,
+    "bought_together": decisions.bought_together,
+    "store_site_selection": decisions.store_site_selection,
+    "demand_forecast": decisions.demand_forecast,
 }
 
 

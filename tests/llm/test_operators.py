@@ -247,6 +247,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in expected.values()})
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_frequent_shingles_are_signatures_only_in_pairs(percent):
+    random = np.random.default_rng(4)
+    for size in (300, 1030, 20_000):
+        tokens = np.unique(random.integers(0, 2**64, size, np.uint64))
+        frequent = tokens[tokens < near_dedup.last_counted(percent)]
+        found = near_dedup.signatures(tokens, frequent, percent)
+        assert not np.isin(found, tokens).any() and len(found) < 4 * size
+        # As different as a similar set may be: tokens that come first are missing.
+        similar = tokens[near_dedup.largest_difference(size, percent) :]
+        assert np.isin(near_dedup.signatures(similar, frequent, percent), found).any()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

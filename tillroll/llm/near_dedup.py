@@ -1,8 +1,9 @@
 """Near-duplicate documents by an exact set-similarity join on word shingles.
 
 Texts with equal shingle sets form one node. Nodes that may be similar share a signature of
-their prefix, the first tokens in an order that puts rare shingles first: a rare shingle is a signature by itself,
-frequent ones count in pairs within a few classes, for which the prefix is extended. Nodes
+their prefix, the first tokens in an order of rare, frequent and uncounted shingles: a rare or uncounted one is
+a signature by itself, frequent ones count in pairs within a few classes, for which the prefix is extended. So
+many shingles are counted that only short sets need uncounted ones. Nodes
 that share signatures meet at the smallest of them. There a size and parity filter drops most,
 and exact overlaps decide about the rest. Large meetings are dealt out in pairs of blocks, and
 each reports only as many links as connect its nodes, never all pairs.
@@ -24,8 +25,8 @@ from tillroll.session import work_dir
 
 # Shingles in more than so many texts are frequent; at most so many, the most frequent, count as such.
 FREQUENT_FROM, MOST_FREQUENT = 16, 200_000
-# Frequent shingles are paired only within one of so many classes.
-CLASSES = 8
+# Frequent shingles are paired only within one of so many classes; large sets have one for so many tokens.
+CLASSES, CLASS_TOKENS = 8, 64
 # Nodes that are compared in one task, per block.
 BLOCK_NODES = 768
 # A table of up to so many ids (8 MB) may be broadcast after it has been counted.
@@ -44,6 +45,20 @@ def counted_share(percent: int) -> float:
     return min(1.0, 1.5 * (100 - percent) / 100 + 0.03)
 
 
+def last_counted(percent: int) -> np.uint64:
+    """Frequencies are counted for the tokens below this one."""
+    return np.uint64(min(2**64 - 1, int(counted_share(percent) * (2**64 - 1))))
+
+
+def class_counts(size: int, percent: int) -> set[int]:
+    """Numbers of classes for a set of ``size``: any similar set has one of them in common with it.
+
+    The number doubles with the size of the smaller set, so that pairs grow in proportion to it.
+    """
+    least = max(1, size - largest_difference(size, percent))
+    return {max(CLASSES, (1 << k) // CLASS_TOKENS) for k in range(least.bit_length() - 1, size.bit_length())}
+
+
 def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set; any set at least ``percent`` similar shares one of them.
 
@@ -58,21 +73,20 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     common = frequent[place] == tokens if len(frequent) else np.zeros(size, bool)
     small = -(-(CLASSES + 1) * 10_000 // percent**2) + 1
     found = []
-    order = np.argsort(common, kind="stable")
+    rank = common.astype(np.int8)
+    rank[np.searchsorted(tokens, last_counted(percent)) :] = 2
+    order = np.argsort(rank, kind="stable")
     if size <= small:
         found.append(tokens[order[: spare + 1]])
-    if size * 100 >= small * percent:
-        ordered, rare = tokens[order], ~common[order]
-        kind = (ordered >> np.uint64(7)).astype(np.int64) % CLASSES
-        counts = rare.copy()
-        if not rare.all():
-            seen = np.zeros(CLASSES, bool)
-            for at in np.flatnonzero(~rare):
-                counts[at], seen[kind[at]] = seen[kind[at]], True
+    for classes in class_counts(size, percent) if size * 100 >= small * percent else ():
+        ordered, rare = tokens[order], rank[order] != 1
+        kind = (ordered >> np.uint64(7)).astype(np.int64) % classes
+        counts, paired = np.ones(size, bool), np.flatnonzero(~rare)
+        counts[paired[np.unique(kind[paired], return_index=True)[1]]] = False
         end = int(np.searchsorted(np.cumsum(counts), spare + 1)) + 1
         ordered, rare, kind = ordered[:end], rare[:end], kind[:end]
         found.append(ordered[rare])
-        for one in range(CLASSES) if not rare.all() else ():
+        for one in np.unique(kind[~rare]):
             members = np.sort(ordered[~rare & (kind == one)])
             left, right = np.triu_indices(len(members), 1)
             found.append(mix(members[left] * np.uint64(3) + mix(members[right])))
@@ -199,7 +213,7 @@ class _Join:
     def frequent(self) -> np.ndarray:
         """The frequent tokens, sorted. Every task sums its own counts before the shuffle."""
         width = self.width
-        limit = np.uint64(int(counted_share(self.percent) * (2**64 - 1)))
+        limit = last_counted(self.percent)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0

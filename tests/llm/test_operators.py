@@ -139,6 +139,11 @@ def test_exact_groups(docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_exact_groups_look_entries_up_by_bucket(docs, capsys):
+    exact_dedup.exact_groups(docs).explain()
+    assert re.search(r"Join \[bucket#", capsys.readouterr().out)
+
+
 def test_directory_splits_only_overfull_buckets():
     buckets = exact_dedup.directory({0: 50, 1: 60, 4000: 5}, capacity=100)
     assert len(set(buckets)) == exact_dedup.MAX_DEPTH + 1

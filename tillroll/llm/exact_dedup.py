@@ -76,8 +76,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         .write.parquet(index_path)
     )
     index = docs.sparkSession.read.parquet(index_path)
-    looked_up = hashed.select("doc_id", "text_hash", F.sha2("text", 256).alias("text_sha256"))
-    return looked_up.join(index, ["text_hash", "text_sha256"]).select(
+    looked_up = hashed.select("doc_id", "bucket", "text_hash", F.sha2("text", 256).alias("text_sha256"))
+    return looked_up.join(index, ["bucket", "text_hash", "text_sha256"]).select(
         "doc_id",
         "keep_id",
         "group_size",

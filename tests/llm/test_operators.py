@@ -287,6 +287,15 @@ def test_url_rules_and_trust(spark):
     assert [found[i].verdict for i in (0, 6, 7, 8, 9)] == ["allow", "block", "block", "allow", "allow"]
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">') for i in range(12)]
+    pages = spark.createDataFrame([*rows, (12, "http://h12.org/", "")], "page_id int, url string, html string")
+    found = url_trust.judge_pages(pages, [url_trust.Rule("block", "h12.org")]).collect()
+    assert {r.verdict for r in found} == {"block"}
+    for row in found:
+        assert row.distrust == pytest.approx(0.15 * 0.85 ** (12 - row.page_id), abs=1e-4)
+
+
 def test_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(5)
     words, bad = [f"word{chr(97 + k)}" for k in range(26)], ["vilea", "vileb", "nasty", "awfulo"]

@@ -1,7 +1,8 @@
 """Judge web pages by URL rules, and hosts without a rule by trust over the link graph.
 
 Personalised PageRank spreads trust from hosts with allowed pages along links, and distrust
-from hosts with blocked pages against them. A host is blocked where distrust outweighs trust.
+from hosts with blocked pages against them, until the scores hardly change. A host is blocked
+where distrust outweighs trust.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 
-DAMPING, STEPS = 0.85, 8
-# The plan is cut by a checkpoint after so many steps.
-STEPS_PER_CHECKPOINT = 4
+DAMPING = 0.85
+# Scores are final once so many steps change them by less than this in sum; each kind has a mass of 1.
+STEPS_PER_CHECKPOINT, TOLERANCE = 4, 1e-4
 # A host is blocked when distrust makes up more than this share of its trust and distrust.
 BLOCKED_SHARE = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,7 +93,8 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``kind, host, score`` after personalised PageRank from ``seeds`` (same columns).
 
     Kind ``trust`` follows the links and kind ``distrust`` runs against them. The seeds of a
-    kind share a mass of 1. Mass that reaches a host without further links ends there.
+    kind share a mass of 1. Mass that reaches a host without further links ends there. The plan
+    is cut by a checkpoint every few steps, where the change since the last one is summed.
     """
     work_dir(links.sparkSession)
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target")
@@ -107,16 +109,20 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         "kind", "host", (F.col("score") / F.col("total")).alias("score")
     )
     start = ranks = start.checkpoint()
-    for step in range(1, STEPS + 1):
-        moved = ranks.join(edges, ["kind", "host"]).select(
-            "kind",
-            F.col("target").alias("host"),
-            (F.col("score") * F.col("share") * DAMPING).alias("score"),
-        )
-        kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-        ranks = moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            ranks = ranks.checkpoint()
+    kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
+    change = None
+    while change is None or change >= TOLERANCE:
+        before = ranks.withColumn("score", -F.col("score"))
+        for _ in range(STEPS_PER_CHECKPOINT):
+            moved = ranks.join(edges, ["kind", "host"]).select(
+                "kind",
+                F.col("target").alias("host"),
+                (F.col("score") * F.col("share") * DAMPING).alias("score"),
+            )
+            ranks = moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        ranks = ranks.checkpoint()
+        changes = ranks.unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+        change = changes.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     return ranks
 
 

@@ -1,8 +1,4 @@
-"""Each report equals its SQL statement run by DuckDB over the same tables.
-
-The statements take the long way (numbering every line) where the reports take a short one, so
-the equivalence of the two forms is tested as well as the results.
-"""
+"""Each report equals its SQL statement run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -12,9 +12,13 @@ from tillroll.plans.oracle import oracle_queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
-# Only the line numbering runs Python (per partition, vectorised) by design.
-NUMBERED = {"purchase_sequence"}
-REPORTS = sorted(set(oracle_queries()))
+WITHOUT_SQL = {
+    "new_customers_by_month", "new_corporate_customers", "new_customers_by_location", "repeat_lines_by_month",
+    "repeat_revenue_by_month", "consumer_repeat_revenue", "city_repeat_lines", "city_segment_repeat_lines",
+    "city_repeat_sales", "state_repeat_lines", "state_repeat_lines_quarterly", "delivery_survival",
+    "open_orders_by_day", "same_customers", "discount_effect", "revenue_rollup",
+}
+REPORTS = sorted(set(oracle_queries()) | WITHOUT_SQL)
 
 
 def plan_text(df) -> str:
@@ -30,8 +34,7 @@ def tables():
 def test_reports_run_without_python_and_without_keyless_joins(spark, tables, name):
     plan = plan_text(getattr(jobs, name)(spark, tables))
     assert not any(node in plan for node in PAIRING_NODES), plan
-    if name not in NUMBERED:
-        assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PYTHON_NODES), plan
 
 
 @pytest.mark.parametrize(
@@ -67,7 +70,8 @@ def test_repeat_reports_read_the_lines_once(spark, tables, name):
     assert plan.count("store_carts.parquet") == 1
 
 
-def test_numbering_reads_one_materialised_range_partitioning(spark, tables):
+def test_numbering_leaves_no_files_and_windows_see_no_customer_whole(spark, tables):
     plan = plan_text(jobs.purchase_sequence(spark, tables))
-    assert "rangepartitioning" not in plan
-    assert "BroadcastExchange" in plan
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan
+    ranked = [line for line in plan.splitlines() if "row_number()" in line and "Window [" in line]
+    assert ranked and all("order_id#" in line.split("], [")[1] for line in ranked)

@@ -50,23 +50,26 @@ def hot_customer_lines(spark):
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
-@pytest.fixture
-def small_batches(spark):
-    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
-
-
-@pytest.mark.parametrize("partitions", [1, 5, 13])
-def test_numbering_matches_window_when_a_customer_spans_partitions(spark, small_batches, partitions):
+@pytest.fixture(params=[1, 5, 13])
+def partitions(spark, request):
+    """Run with this many shuffle partitions, none of them merged."""
+    settings = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in old.items():
+        spark.conf.set(name, value)
+
+
+def test_numbering_matches_window_when_a_customer_spans_partitions(spark, partitions):
     lines = hot_customer_lines(spark)
-    got = as_counter(purchase_sequence(lines, partitions=partitions))
+    got = as_counter(purchase_sequence(lines))
     assert got == as_counter(brute_force(lines))
 
 
 def test_numbers_run_from_one_without_gaps(spark):
-    numbered = purchase_sequence(hot_customer_lines(spark), partitions=9)
+    numbered = purchase_sequence(hot_customer_lines(spark))
     gaps = numbered.groupBy("cust_id").agg(
         F.min("line_seq").alias("lo"), F.max("line_seq").alias("hi"), F.count(F.lit(1)).alias("n"),
         F.count_distinct("line_seq").alias("d"),
@@ -77,13 +80,13 @@ def test_numbers_run_from_one_without_gaps(spark):
 def test_numbering_of_the_store_tables_matches_window(spark):
     store = load_store(spark, os.path.join(data_root(), "sf0.001"))
     lines = order_lines(store, store.delivery)
-    assert as_counter(purchase_sequence(lines, partitions=6)) == as_counter(brute_force(lines))
+    assert as_counter(purchase_sequence(lines)) == as_counter(brute_force(lines))
 
 
-def test_numbering_does_not_depend_on_partitioning(spark):
+def test_numbering_of_dirty_tables_matches_window(spark, partitions):
     store = load_store(spark, table_set("odd"))
     lines = order_lines(store, store.delivery)
-    assert as_counter(purchase_sequence(lines, partitions=3)) == as_counter(purchase_sequence(lines, partitions=11))
+    assert as_counter(purchase_sequence(lines)) == as_counter(brute_force(lines))
 
 
 def test_repeat_summary_matches_dropping_number_one(spark):

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.delivery import delivery_status as _delivery_status
 from tillroll.operators.lines import order_lines, sales_lines as _sales_lines
 from tillroll.operators.sequence import purchase_sequence as _purchase_sequence
-from tillroll.plans import customers, decisions, delivery, exports, geography, overview, quality, review, revenue
+from tillroll.plans import customers, decisions, delivery, exports, geography, matching, overview, patterns, quality
+from tillroll.plans import revenue, review, trends, value
 from tillroll.session import work_dir
 from tillroll.sources import load
 from tillroll.sources.schemas import COSTS, PROMISES
 from tillroll.sources.store import delivery_scan as _delivery_scan
 from tillroll.sources.store import load_store, table_path
+from tillroll.streaming.overdue import read_overdue_parcels, start_overdue_parcels_stream
 from tillroll.streaming.revenue import read_monthly_revenue, start_monthly_revenue_stream
 
 
@@ -297,6 +299,18 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_monthly_revenue(spark, f"{base}/result", _store(spark, tables_dir))
 
 
+def overdue_parcels_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the orders and deliveries until caught up; return the current overdue alerts.
+
+    Progress is kept per input folder, so a rerun resumes where the last one stopped.
+    """
+    base = _output_dir(spark, "overdue_parcels_stream", tables_dir)
+    start_overdue_parcels_stream(
+        spark, table_path(tables_dir, "store_delivery"), f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    return read_overdue_parcels(spark, f"{base}/result")
+
+
 # Further reports
 
 
@@ -349,3 +363,35 @@ def store_site_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.demand_forecast(_store(spark, tables_dir))
+
+
+def delivery_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.delivery_survival(_store(spark, tables_dir))
+
+
+def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.open_orders_by_day(_store(spark, tables_dir))
+
+
+def next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.next_purchase(_store(spark, tables_dir))
+
+
+def same_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.same_customers(_store(spark, tables_dir))
+
+
+def sales_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.sales_change_points(_store(spark, tables_dir))
+
+
+def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.discount_effect(_store(spark, tables_dir))
+
+
+def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revenue_rollup(_store(spark, tables_dir))
+
+
+def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value.customer_value(_store(spark, tables_dir))

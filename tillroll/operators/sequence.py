@@ -7,28 +7,20 @@ last; exact copies of a line take consecutive numbers in either order.
 A window partitioned by customer would put all lines of one customer into one task, and one
 account may own a third of all lines. So:
 
-* :func:`purchase_sequence` range-partitions the lines on the full sort key (a large customer
-  spans many partitions), numbers each partition's runs of a customer in one vectorised pass,
-  checkpoints the result to the shared checkpoint folder, and adds the count of the
-  customer's lines in earlier partitions. Only the first run of a partition can continue from
-  an earlier one, so that correction table has at most one row per partition and is
-  broadcast with that bound.
+* :func:`purchase_sequence` numbers lines within their order and adds the customer's lines of
+  earlier days and of earlier orders that day. These offsets come from counts per order and per
+  day, so the windows over a customer see one row per day, however many lines there are.
 * :func:`repeat_summary` needs only which line is each customer's first. It takes the minimum
   of the sort key per customer (a map-side partial aggregate) and subtracts those lines from
   per-period totals, with no numbering at all.
-* :func:`running_total` numbers and sums rows in one global order the same range-by-range
-  way, with a correction table of one row per range.
+* :func:`running_total` numbers and sums rows in one global order range by
+  range, with a correction table of one row per range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.functions.columns import PURCHASE_ORDER, purchase_key
 from tillroll.session import work_dir
@@ -36,95 +28,37 @@ from tillroll.session import work_dir
 SEQUENCE_COLUMNS = ("cust_id", "line_seq", "order_id", "id", "product_id", "quantity", "discount", "order_date")
 
 
-def _sort_keys() -> list[Column]:
-    return [F.col("cust_id").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in PURCHASE_ORDER]
-
+def _nulls_last(*names: str) -> list[Column]:
+    return [F.col(name).asc_nulls_last() for name in names]
 
-def _run_numberer():
-    """Build the per-partition numbering function.
-
-    It is made inside a function so it travels to executors by value, with no need for this
-    package to be importable there.
-    """
 
-    def number_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Number rows within each run of equal ``cust_id`` in a sorted partition, from 1.
-
-        Batches of one partition arrive in order, so a run that crosses a batch boundary
-        carries its last number into the next batch.
-        """
-        carried_cust: object = None
-        carried_seq = 0
-        have_carry = False
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_run_seq=pd.Series(dtype="int64"))
-                continue
-            cust = pdf["cust_id"]
-            prev = cust.shift(1)
-            same = (cust == prev) | (cust.isna() & prev.isna())
-            first = cust.iloc[0]
-            continues = have_carry and (
-                (pd.isna(first) and pd.isna(carried_cust))
-                or (not pd.isna(first) and first == carried_cust)
-            )
-            starts = (~same).to_numpy()
-            starts[0] = not continues
-            idx = np.arange(len(pdf), dtype=np.int64)
-            run_start = np.maximum.accumulate(np.where(starts, idx, 0))
-            seq = idx - run_start + 1
-            if continues:
-                seq[np.cumsum(starts) == 0] += carried_seq
-            carried_cust, carried_seq, have_carry = cust.iloc[-1], int(seq[-1]), True
-            yield pdf.assign(_run_seq=seq)
-
-    return number_runs
-
-
-def purchase_sequence(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def purchase_sequence(lines: DataFrame) -> DataFrame:
     """Number each customer's lines from 1 in purchase order as ``line_seq``.
 
-    ``lines`` needs ``cust_id`` and the six ordering columns. ``partitions`` sets how many
-    ranges the lines are split into (default: ``spark.sql.shuffle.partitions``). The numbered
-    lines are written once to the checkpoint folder when this is called.
+    ``lines`` needs ``cust_id`` and the six ordering columns.
     """
-    spark = lines.sparkSession
-    work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    payload = lines.select("cust_id", *PURCHASE_ORDER)
-    ranged = (
-        payload.repartitionByRange(n, *_sort_keys())
-        .sortWithinPartitions(*_sort_keys())
-        .withColumn("_part", F.spark_partition_id())
-    )
-    schema = StructType(ranged.schema.fields + [StructField("_run_seq", LongType(), False)])
-    # Materialise once: the numbers and the run sizes below must come from the same range
-    # partitioning, and a written copy keeps them consistent if executors are lost.
-    numbered = ranged.mapInPandas(_run_numberer(), schema).checkpoint(eager=True)
-
-    earlier = Window.partitionBy("cust_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        numbered.groupBy("_part", "cust_id")
-        .agg(F.max("_run_seq").alias("_run_size"))
-        .withColumn("_carried", F.sum("_run_size").over(earlier))
-        .where(F.col("_carried") > 0)
-        .select(F.col("_part").alias("_c_part"), F.col("cust_id").alias("_c_cust"), "_carried")
-    )
-    joined = numbered.join(
-        F.broadcast(carried),
-        (numbered["_part"] == carried["_c_part"]) & numbered["cust_id"].eqNullSafe(carried["_c_cust"]),
-        "left",
-    )
-    return joined.select(
-        "cust_id",
-        (F.col("_run_seq") + F.coalesce(F.col("_carried"), F.lit(0))).cast("int").alias("line_seq"),
-        "order_id",
-        "id",
-        "product_id",
-        "quantity",
-        "discount",
-        "order_date",
-    )
+    earlier = (Window.unboundedPreceding, -1)
+    order = ["cust_id", "order_date", "order_id"]
+    orders = lines.groupBy(*order).agg(F.count(F.lit(1)).alias("_lines"))
+    days = orders.groupBy("cust_id", "order_date").agg(F.sum("_lines").alias("_lines"))
+    by_day = Window.partitionBy("cust_id").orderBy(*_nulls_last("order_date")).rowsBetween(*earlier)
+    by_order = Window.partitionBy("cust_id", "order_date").orderBy(*_nulls_last("order_id")).rowsBetween(*earlier)
+    days = days.select("cust_id", "order_date", F.coalesce(F.sum("_lines").over(by_day), F.lit(0)).alias("_before"))
+    orders = orders.withColumn("_same_day", F.coalesce(F.sum("_lines").over(by_order), F.lit(0)))
+    offsets = _join_nullsafe(orders, days, order[:2]).withColumn("_before", F.col("_before") + F.col("_same_day"))
+
+    within = Window.partitionBy(*order).orderBy(*_nulls_last(*PURCHASE_ORDER[2:]))
+    numbered = lines.select("cust_id", *PURCHASE_ORDER).withColumn("_position", F.row_number().over(within))
+    placed = _join_nullsafe(numbered, offsets.select(*order, "_before"), order)
+    position = (F.col("_position") + F.col("_before")).cast("int").alias("line_seq")
+    return placed.select(*[position if name == "line_seq" else name for name in SEQUENCE_COLUMNS])
+
+
+def _join_nullsafe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL equals NULL; the keys appear once."""
+    other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(other, same).drop(*[f"_right_{key}" for key in keys])
 
 
 def repeat_summary(lines: DataFrame, period: str, revenue: str | None = None) -> DataFrame:

@@ -1,10 +1,9 @@
 """SQL statements that state what the reports return, one ``.sql`` file per report.
 
-They are written for DuckDB over views named ``store_customers``, ``store_products``,
-``store_delivery`` and ``store_carts`` and use the reports' default parameters. The tests run
-each statement beside its Spark report and compare the rows; they take the long way where the
-reports take a short one (numbering lines instead of a minimum per customer), so the
-equivalence is tested too. Reports on lateness have no statement; worked-out rows test them.
+They are written for DuckDB over one view per store table, named like the table, and use the reports'
+default parameters. The tests run each statement beside its Spark report and compare the rows.
+Reports on lateness and on first and repeat buying have no statement; they are tested against
+plain Python instead.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import order_facts, order_revenue
-from tillroll.plans import customers, decisions, delivery, geography, overview, quality, revenue
+from tillroll.plans import customers, decisions, delivery, geography, matching, overview, patterns, quality
+from tillroll.plans import revenue, trends, value
 from tillroll.sources.store import Store
 
 # Report name and how to build it from the store, with default parameters.
@@ -74,6 +75,14 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "bought_together": decisions.bought_together,
     "store_site_selection": decisions.store_site_selection,
     "demand_forecast": decisions.demand_forecast,
+    "delivery_survival": delivery.delivery_survival,
+    "open_orders_by_day": delivery.open_orders_by_day,
+    "next_purchase": patterns.next_purchase,
+    "same_customers": matching.same_customers,
+    "sales_change_points": trends.sales_change_points,
+    "discount_effect": trends.discount_effect,
+    "revenue_rollup": trends.revenue_rollup,
+    "customer_value": value.customer_value,
 }
 
 

@@ -2,12 +2,9 @@
 
 Order lines are read as a stream of appended Parquet files. After every batch a new version of
 the sums is written: settled lines by month and product, and lines whose order is not known yet
-by order and product, so that they can be matched when the order arrives. Orders and products
-are read afresh for every batch and every result, so rows that other programs add count too.
-
-A version is named by its batch and built from the one before. A batch that is replayed after
-a failure replaces its own version, so a stop and restart neither loses nor double counts a line, and
-readers use the newest complete version.
+by order and product, so that they can be matched when the order arrives. Only new and waiting
+lines meet the orders. Orders and products are read afresh for every batch and every result, so
+rows that other programs add count too. A stop and restart neither loses nor double counts a line.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from tillroll.functions.columns import month_label, rounded
 from tillroll.operators.lines import sold_amounts, sold_revenue
 from tillroll.sources.schemas import CARTS
 from tillroll.sources.store import Store
+from tillroll.streaming.versions import VersionedTable
 
 SUMS = "settled boolean, month string, order_id string, product_id string, paid_units decimal(38,4)"
 _GLOB_CHARS = set("*?[]{}")
@@ -37,21 +35,6 @@ def stream_path(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """The newest completely written version in ``folder``, older than batch ``before``."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch-*/_SUCCESS")
-    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    versions = sorted(file.getPath().getParent().toString() for file in files)
-    if before is not None:
-        versions = [v for v in versions if v.rpartition("/")[2] < version_name(before)]
-    return versions[-1] if versions else None
-
-
-def version_name(batch: int) -> str:
-    """Folder name of a batch's version; names sort in batch order."""
-    return f"batch-{batch:012d}"
-
-
 def settle(sums: DataFrame, orders: DataFrame) -> DataFrame:
     """Match waiting sums with ``orders`` and sum what is settled by month and product."""
     months = orders.select("order_id", month_label().alias("found"), F.lit(True).alias("known"))
@@ -67,9 +50,9 @@ def settle(sums: DataFrame, orders: DataFrame) -> DataFrame:
     return together.agg(F.sum("paid_units").cast("decimal(38,4)").alias("paid_units"))
 
 
-def revenue_of(sums: DataFrame, store: Store) -> DataFrame:
-    """Revenue by month of the summed lines; lines of unknown orders form a NULL month."""
-    by_product = settle(sums, store.delivery).groupBy("month", "product_id").agg(
+def priced_months(sums: DataFrame, store: Store) -> DataFrame:
+    """Revenue by month of the summed lines; lines still waiting for their order form a NULL month."""
+    by_product = sums.groupBy("month", "product_id").agg(
         F.sum("paid_units").cast("decimal(24,4)").alias("paid_units")
     )
     priced = by_product.join(store.products.select("product_id", "price"), "product_id")
@@ -94,8 +77,11 @@ def start_monthly_revenue_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
+    sums_table = VersionedTable(spark, f"{output_path}/sums", SUMS)
+    results = VersionedTable(spark, f"{output_path}/revenue", "month string, revenue decimal(38,0)")
+
     def add(batch: DataFrame, number: int) -> None:
-        session, store, name = batch.sparkSession, open_store(), version_name(number)
+        store = open_store()
         sums = batch.groupBy("order_id", "product_id").agg(sold_amounts()["paid_units"].alias("paid_units"))
         sums = sums.select(
             F.lit(False).alias("settled"),
@@ -104,12 +90,8 @@ def start_monthly_revenue_stream(
             "product_id",
             F.col("paid_units").cast("decimal(38,4)").alias("paid_units"),
         )
-        if last := newest_version(session, f"{output_path}/sums", before=number):
-            sums = sums.unionByName(session.read.schema(SUMS).parquet(last))
-        written = f"{output_path}/sums/{name}"
-        settle(sums, store.delivery).write.mode("overwrite").parquet(written)
-        result = revenue_of(session.read.schema(SUMS).parquet(written), store)
-        result.write.mode("overwrite").parquet(f"{output_path}/revenue/{name}")
+        sums = settle(sums.unionByName(sums_table.newest(before=number)), store.delivery)
+        results.write(priced_months(sums_table.write(sums, number), store), number)
 
     writer = (
         reader.parquet(stream_path(lines_path))
@@ -126,6 +108,5 @@ def read_monthly_revenue(spark: SparkSession, output_path: str, store: Store) ->
 
     Lines that waited for their order are matched with the orders of ``store``.
     """
-    last = newest_version(spark, f"{output_path}/sums")
-    sums = spark.read.schema(SUMS).parquet(last) if last else spark.createDataFrame([], SUMS)
-    return revenue_of(sums, store).orderBy(F.col("month").asc_nulls_last())
+    sums = settle(VersionedTable(spark, f"{output_path}/sums", SUMS).newest(), store.delivery)
+    return priced_months(sums, store).orderBy(F.col("month").asc_nulls_last())

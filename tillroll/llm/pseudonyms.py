@@ -60,7 +60,8 @@ _PHONES = [
     rf"(?<![\w.,+/-])(?=\(?0\d{{1,4}}\)?[ /-])\(?0[1-9]{_NEXT}{{7,10}}(?!\w|[./-]\d)",
     r"(?<![\w.,+/-])(?:[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|[5-9]\d\d-\d{3}-\d{3})(?!\w|[ ./-]\d)",
 ]
-_EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Without possessive groups, each label of a very long address would take a frame of the stack.
+_EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 PATTERNS = {
     "email": _EMAIL,
@@ -86,14 +87,15 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def permute(values: Column, sizes: Column, key: str, kind: str) -> Column:
     """Permute ``values`` (each from 0 to below its entry in ``sizes``) with a keyed Feistel
     network: each round adds to one half a keyed hash of the other half."""
-    half = F.floor(F.size(values) / 2).cast("int")
+    half = F.floor(F.size(sizes) / 2).cast("int")
 
     def one_round(state: Column, number: Column) -> Column:
         first = number % 2 == 0
         other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(
             F.slice(state, F.lit(1), half)
         )
-        seed = F.concat_ws("|", F.lit(key), F.lit(kind), number, F.array_join(other, ","))
+        # Hashed once here, so that a long value takes no time that grows with its square.
+        seed = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, F.array_join(other, ",")), 256)
 
         def shift(seed: Column) -> Column:
             def shifted(value: Column, at: Column) -> Column:

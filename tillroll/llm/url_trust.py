@@ -1,8 +1,8 @@
 """Judge web pages by URL rules, and hosts without a rule by trust over the link graph.
 
 Personalised PageRank spreads trust from hosts with allowed pages along links, and distrust
-from hosts with blocked pages against them, until the scores hardly change. A host is blocked
-where distrust outweighs trust.
+from hosts with blocked pages against them, until no verdict can change. A host is blocked where
+distrust outweighs trust.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import work_dir
+from tillroll.work_tables import WorkTables
 
 DAMPING = 0.85
-# Scores are final once so many steps change them by less than this in sum; each kind has a mass of 1.
-STEPS_PER_CHECKPOINT, TOLERANCE = 4, 1e-4
+# So many steps make up one written table. Less moving mass than this is left where it is; each kind
+# has a mass of 1.
+STEPS_PER_TABLE, TOLERANCE = 3, 1e-4
 # A host is blocked when distrust makes up more than this share of its trust and distrust.
 BLOCKED_SHARE = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,41 +90,69 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != '' and target != '' and source != target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``kind, host, score`` after personalised PageRank from ``seeds`` (same columns).
+def _by_kind(column: str, name: str) -> list[Column]:
+    """The sums of ``column`` for trust and distrust, as ``trust_name`` and ``distrust_name``."""
+    return [
+        F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0.0)).alias(f"{kind}{name}")
+        for kind in ("trust", "distrust")
+    ]
+
+
+def _blocked(trust: Column, distrust: Column) -> Column:
+    return distrust > BLOCKED_SHARE * (trust + distrust)
+
+
+def propagate(links: DataFrame, seeds: DataFrame, judged: DataFrame) -> DataFrame:
+    """``host, trust, distrust`` after personalised PageRank from ``seeds`` (``kind, host, score``).
 
     Kind ``trust`` follows the links and kind ``distrust`` runs against them. The seeds of a
-    kind share a mass of 1. Mass that reaches a host without further links ends there. The plan
-    is cut by a checkpoint every few steps, where the change since the last one is summed.
+    kind share a mass of 1. In each step a host keeps a part of the mass that arrived and sends the
+    rest on; mass that reaches a host without further links ends there.
+
+    It ends as soon as the mass still moving can't change whether a host of ``judged`` is blocked,
+    or is below ``TOLERANCE``. Mass can only go where some has arrived before once a few steps have
+    reached no new host.
     """
-    work_dir(links.sparkSession)
+    tables = WorkTables(links.sparkSession, "trust")
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target")
     backward = links.select(
         F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target")
     )
     edges = forward.unionByName(backward)
-    out = edges.groupBy("kind", "host").agg((1 / F.count(F.lit(1))).alias("share"))
-    edges = edges.join(out, ["kind", "host"]).checkpoint()
+    out = edges.groupBy("kind", "host").agg((DAMPING / F.count(F.lit(1))).alias("share"))
+    edges = tables.write(edges.join(out, ["kind", "host"]), "edges")
     total = seeds.groupBy("kind").agg(F.sum("score").alias("total"))
-    start = seeds.join(F.broadcast(total), "kind").select(
-        "kind", "host", (F.col("score") / F.col("total")).alias("score")
+    state = seeds.join(F.broadcast(total), "kind").select(
+        "kind", "host", F.lit(0.0).alias("score"), (F.col("score") / F.col("total")).alias("moving")
     )
-    start = ranks = start.checkpoint()
-    kept = start.withColumn("score", F.col("score") * (1 - DAMPING))
-    change = None
-    while change is None or change >= TOLERANCE:
-        before = ranks.withColumn("score", -F.col("score"))
-        for _ in range(STEPS_PER_CHECKPOINT):
-            moved = ranks.join(edges, ["kind", "host"]).select(
-                "kind",
-                F.col("target").alias("host"),
-                (F.col("score") * F.col("share") * DAMPING).alias("score"),
+    state, reached, turn = tables.write(state, "state-0"), None, 0
+    while True:
+        for _ in range(STEPS_PER_TABLE):
+            kept = state.select(
+                "kind", "host", (F.col("score") + F.col("moving") * (1 - DAMPING)).alias("score"), F.lit(0.0).alias("moving")
+            )
+            sent = state.where("moving > 0").join(edges, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), F.lit(0.0).alias("score"), (F.col("moving") * F.col("share")).alias("moving")
             )
-            ranks = moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        ranks = ranks.checkpoint()
-        changes = ranks.unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("change"))
-        change = changes.agg(F.sum(F.abs("change"))).first()[0] or 0.0
-    return ranks
+            state = kept.unionByName(sent).groupBy("kind", "host").agg(
+                F.sum("score").alias("score"), F.sum("moving").alias("moving")
+            )
+        turn += 1
+        state = tables.write(state, f"state-{turn}")
+        tables.remove(f"state-{turn - 1}")
+        now = state.agg(F.count(F.lit(1)).alias("reached"), *_by_kind("moving", "")).first()
+        before, reached = reached, now["reached"]
+        hosts = state.groupBy("host").agg(*_by_kind("score", ""), *[
+            F.max(F.when(F.col("kind") == kind, now[kind])).alias(f"{kind}_left") for kind in ("trust", "distrust")
+        ])
+        if max(now["trust"] or 0.0, now["distrust"] or 0.0) < TOLERANCE:
+            return hosts.select("host", "trust", "distrust")
+        if reached == before:
+            most_trust = F.col("trust") + F.coalesce("trust_left", F.lit(0.0))
+            most_distrust = F.col("distrust") + F.coalesce("distrust_left", F.lit(0.0))
+            open_hosts = hosts.where(_blocked(F.col("trust"), most_distrust) != _blocked(most_trust, F.col("distrust")))
+            if open_hosts.join(judged, "host", "left_semi").isEmpty():
+                return hosts.select("host", "trust", "distrust")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -138,21 +167,14 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         .groupBy(F.when(F.col("rule_verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host")
         .agg(F.count(F.lit(1)).cast("double").alias("score"))
     )
-    ranks = propagate(host_links(pages), seeds)
-    hosts = ranks.groupBy("host").agg(
-        *[
-            F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
-            for kind in ("trust", "distrust")
-        ]
-    )
+    hosts = propagate(host_links(pages), seeds, judged.where("rule is null").select("host").distinct())
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    blocked = distrust > BLOCKED_SHARE * (trust + distrust)
     return judged.join(hosts, "host", "left").select(
         "page_id",
         "host",
         "path",
         "rule",
-        F.coalesce("rule_verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("rule_verdict", F.when(_blocked(trust, distrust), "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),
     )

@@ -2,8 +2,10 @@
 
 An ARC file starts with a version block whose last line names the fields of the record headers;
 every record follows as such a header line and as many bytes as it declares. The converter
-makes the WARC identifiers, dates, types and digests that ARC lacks. Of records with equal payloads the earliest capture
-becomes the response and the others revisit it; payloads shorter than 100 bytes are always kept.
+makes the WARC identifiers, dates, types and digests that ARC lacks: a record that holds an HTTP
+response becomes a response, any other (such as a DNS lookup) a resource of its content type. Of
+responses with equal payloads the earliest capture stays and the others revisit it; payloads
+shorter than 100 bytes are always kept.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
+from tillroll.work_tables import WorkTables
 
 SHORTEST_REVISITED = 100
 RECORDS_PER_FILE = 4000
@@ -57,28 +60,38 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield dict(zip(fields, values, strict=True)), content
 
 
+def _split_http(block: bytes) -> tuple[str | None, bytes]:
+    """The head and payload of an HTTP response; any other block is all payload."""
+    if not block.startswith(b"HTTP/"):
+        return None, block
+    head, _, payload = block.partition(_END.encode())
+    return head.decode("utf-8", "replace"), payload
+
+
 def read_arc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One row per ARC record, with the identifiers that WARC needs.
 
-    ``uri, ip, captured`` (ISO), ``record_id, http_head, payload, payload_bytes, digest``. Without
-    ``with_payload`` that column is null.
+    ``uri, ip, content_type, captured`` (ISO), ``record_id, http_head`` (null unless the record is an
+    HTTP response), ``payload, payload_bytes, digest``. Without ``with_payload`` that column is null.
     """
-    names = ["uri", "ip", "captured", "record_id", "http_head", "payload", "payload_bytes", "digest"]
-    kinds = [pa.string()] * 5 + [pa.binary(), pa.int64(), pa.string()]
+    names = [
+        "uri", "ip", "content_type", "captured", "record_id", "http_head", "payload", "payload_bytes", "digest"
+    ]
+    kinds = [pa.string()] * 6 + [pa.binary(), pa.int64(), pa.string()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
                 for fields, block in arc_records(content.as_py()):
-                    head, _, payload = block.partition(_END.encode())
+                    head, payload = _split_http(block)
                     day = fields["Archive-date"]
                     captured = f"{day[:4]}-{day[4:6]}-{day[6:8]}T{day[8:10]}:{day[10:12]}:{day[12:14]}Z"
                     digest = hashlib.sha256(payload).hexdigest()
                     name = f"{fields['URL']} {captured} {digest}"
                     rows.append(
-                        (fields["URL"], fields["IP-address"], captured,
-                         f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", head.decode("utf-8", "replace"),
+                        (fields["URL"], fields["IP-address"], fields["Content-type"], captured,
+                         f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", head,
                          payload if with_payload else None, len(payload), digest)
                     )
                 if rows:
@@ -88,17 +101,19 @@ def read_arc(spark: SparkSession, path: str, with_payload: bool = True) -> DataF
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("content").mapInArrow(
         parse,
-        "uri string, ip string, captured string, record_id string, http_head string, "
+        "uri string, ip string, content_type string, captured string, record_id string, http_head string, "
         "payload binary, payload_bytes long, digest string",
     )
 
 
 def _record(revisit: Column) -> Column:
     """The bytes of one WARC record, without the two line ends that close it."""
-    head = F.concat(F.col("http_head"), F.lit(_END)).cast("binary")
+    http = F.col("http_head").isNotNull()
+    head = F.when(http, F.concat("http_head", F.lit(_END))).otherwise("").cast("binary")
     block = F.when(revisit, head).otherwise(F.concat(head, F.col("payload")))
+    kind = F.when(revisit, "revisit").when(http, "response").otherwise("resource")
     lines = [
-        F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), kind),
         F.concat(F.lit("WARC-Record-ID: "), "record_id"),
         F.concat(F.lit("WARC-Date: "), "captured"),
         F.concat(F.lit("WARC-Target-URI: "), "uri"),
@@ -106,7 +121,7 @@ def _record(revisit: Column) -> Column:
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {_PROFILE}\r\nWARC-Refers-To: "), "first.record_id")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To-Date: "), "first.captured")),
-        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Type: "), F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     header = F.concat(F.concat_ws("\r\n", *lines), F.lit(_END)).cast("binary")
@@ -121,7 +136,7 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> None
     """
     first = (
         read_arc(spark, arc_path, with_payload=False)
-        .where(F.col("payload_bytes") >= SHORTEST_REVISITED)
+        .where((F.col("payload_bytes") >= SHORTEST_REVISITED) & F.col("http_head").isNotNull())
         .groupBy("digest")
         .agg(F.min(F.struct("captured", "record_id")).alias("first"), F.count(F.lit(1)).alias("records"))
         .where("records > 1")
@@ -130,7 +145,7 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str) -> None
     firsts_path = f"{work_dir(spark)}/first-captures-{uuid.uuid4().hex}"
     first.write.parquet(firsts_path)
     records = read_arc(spark, arc_path).join(spark.read.parquet(firsts_path), "digest", "left")
-    revisit = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
+    revisit = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False)) & F.col("http_head").isNotNull()
     (
         records.select(_record(revisit).alias("value"))
         .write.option("lineSep", _END)
@@ -158,7 +173,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per WARC record.
 
     ``record_id, record_type, uri, captured, digest, refers_to, refers_to_date, http_head,
-    payload``; the payload of a revisit is null.
+    payload``; the payload of a revisit is null, and so is the head of a resource.
     """
     headers = (
         "warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-payload-digest",
@@ -174,9 +189,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for content in batch["content"]:
                 rows = []
                 for found, block in warc_records(content.as_py()):
-                    head, _, payload = block.partition(_END.encode())
+                    head, payload = _split_http(block)
                     body = None if found["warc-type"] == "revisit" else payload
-                    rows.append((*map(found.get, headers), head.decode("utf-8", "replace"), body))
+                    rows.append((*map(found.get, headers), head, body))
                 if rows:
                     kinds = [pa.string()] * 8 + [pa.binary()]
                     columns = zip(zip(*rows, strict=True), kinds, strict=True)
@@ -186,3 +201,39 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(
         parse, ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in names)
     )
+
+
+def read_measured(spark: SparkSession, path: str) -> DataFrame:
+    """One row per WARC record with ``payload_bytes`` and ``payload_digest`` as measured on reading.
+
+    The other columns are those of :func:`read_warc` but the payload. A revisit has the figures of
+    the response it refers to. The result fails where a record's own headers say otherwise.
+    """
+    measured = read_warc(spark, path).select(
+        "*",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    # Written without the payloads, so that they are read only once.
+    records = WorkTables(spark, "measured").write(measured.drop("payload"), "records")
+    revisited = records.where("record_type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct()
+    # Captures of the same page in the same second share their identifier and their payload.
+    figures = F.struct("payload_bytes", "payload_digest")
+    referred = (
+        records.where("record_type != 'revisit'")
+        .join(revisited, "record_id", "left_semi")
+        .groupBy(F.col("record_id").alias("refers_to"))
+        .agg(F.min(figures).alias("referred"))
+    )
+    found = records.join(referred, "refers_to", "left").withColumn(
+        "found", F.when(F.col("record_type") == "revisit", F.col("referred")).otherwise(figures)
+    )
+    declared = F.regexp_extract("http_head", r"(?i)(?:^|\n)Content-Length: *(\d+)", 1)
+    fits = (F.concat(F.lit("sha256:"), "found.payload_digest") == F.col("digest")) & (
+        F.coalesce(declared, F.lit("")).isin("") | (declared == F.col("found.payload_bytes").cast("string"))
+    )
+    damaged = F.raise_error(F.concat(F.lit("payload differs from its headers: "), "record_id"))
+    checked = F.when(F.coalesce(fits, F.lit(False)), F.col("found")).otherwise(damaged)
+    return found.withColumn("found", checked).select(
+        *[name for name in records.columns if not name.startswith("payload_")], "found.*"
+    )

@@ -18,8 +18,10 @@ from tillroll.session import work_dir
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects; the model learns from ``labels``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    scored = toxicity.score(docs, toxicity.train(docs, labels), "toxicity_score")
-    return scored.where(scored["toxicity_score"] < toxicity.REJECT_FROM).select(*docs.columns)
+    # Longer than every name in the input, so it replaces no column.
+    score = max(docs.columns, key=len) + "_toxicity"
+    scored = toxicity.score(docs, toxicity.train(docs, labels), score)
+    return scored.where(scored[score] < toxicity.REJECT_FROM).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

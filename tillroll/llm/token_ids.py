@@ -12,7 +12,7 @@ import regex
 from tillroll.llm.bpe import PIECE_PATTERN, StretchMemory, StretchTable
 
 # Stretches of text that a worker remembers, and a third as many words, at 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 2_400_000
 
 
 class TextEncoder:

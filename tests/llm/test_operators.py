@@ -144,11 +144,38 @@ def test_exact_groups_look_entries_up_by_bucket(docs, capsys):
     assert re.search(r"Join \[bucket#", capsys.readouterr().out)
 
 
-def test_directory_splits_only_overfull_buckets():
-    buckets = exact_dedup.directory({0: 50, 1: 60, 4000: 5}, capacity=100)
-    assert len(set(buckets)) == exact_dedup.MAX_DEPTH + 1
-    assert buckets[0] != buckets[1] and buckets[2048] == buckets[4095]
-    assert set(exact_dedup.directory({}, capacity=100)) == {0}
+def test_equal_hashes_are_chained(docs):
+    """With a hash that only tells short texts from long ones, texts still meet only their copies."""
+    def length(text):
+        return F.length(text).cast("long") % 2
+
+    assert sorted(exact_dedup.exact_groups(docs, length).collect(), key=str) == sorted(
+        exact_dedup.exact_groups(docs).collect(), key=str
+    )
+    kept = exact_dedup.keep_one_of_each(docs, length).collect()
+    assert sorted(kept, key=str) == sorted(exact_dedup.keep_one_of_each(docs).collect(), key=str)
+
+
+def test_repeated_rows_leave_one(docs):
+    kept = exact_dedup.keep_one_of_each(docs.unionByName(docs)).collect()
+    assert sorted(kept, key=str) == sorted(exact_dedup.keep_one_of_each(docs).collect(), key=str)
+
+
+def test_directory_splits_only_overfull_buckets(spark):
+    def buckets(hashes, capacity=100):
+        table = spark.createDataFrame([(h,) for h in hashes], "text_hash long")
+        depth, cells = exact_dedup.directory(table, capacity)
+        return depth, {r.cell: r.bucket for r in cells.collect()}
+
+    # 110 hashes in the first 1/4096 of the range fill its two halves; 5 lie in the upper half.
+    low = [*range(50), *(2**51 + k for k in range(60))]
+    depth, cells = buckets([*low, *range(-5, 0)])
+    assert depth == 13 and cells == {0: 0, 1: 1, 2**13 - 1: 2**12}
+    assert set(buckets(range(90))[1].values()) == {0}
+    assert buckets([])[1] == {}
+    # No depth is too great: hashes that differ only in their last bits are split as well.
+    depth, cells = buckets(range(8), capacity=2)
+    assert depth == exact_dedup.HASH_BITS and len(set(cells.values())) == 4
 
 
 # Made-up personal data.

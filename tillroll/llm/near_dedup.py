@@ -23,8 +23,9 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.shingles import mix, shingle_sets, small_batches
 from tillroll.session import work_dir
 
-# Shingles in more than so many texts are frequent; at most so many, the most frequent, count as such.
-FREQUENT_FROM, MOST_FREQUENT = 16, 200_000
+# Shingles in more than so many texts are frequent. Where those are more than the table that every
+# task holds has room for, the number of texts is raised until they fit.
+FREQUENT_FROM, FREQUENT_ROOM = 16, 200_000
 # Frequent shingles are paired only within one of so many classes; large sets have one for so many tokens.
 CLASSES, CLASS_TOKENS = 8, 64
 # Nodes that are compared in one task, per block.
@@ -211,7 +212,11 @@ class _Join:
         return self.docs.mapInArrow(describe, "doc_id long, size long, node long, parity binary")
 
     def frequent(self) -> np.ndarray:
-        """The frequent tokens, sorted. Every task sums its own counts before the shuffle."""
+        """The frequent tokens, sorted. Every task sums its own counts before the shuffle.
+
+        The threshold comes from a histogram whose steps are 12 % of the number of texts, so no
+        task sorts or gathers all tokens.
+        """
         width = self.width
         limit = last_counted(self.percent)
 
@@ -235,13 +240,21 @@ class _Join:
                 yield summed()
 
         counted = self.docs.select("text").mapInArrow(count, "token long, texts long")
-        top = (
+        step = F.floor(F.log2("texts") * 6).cast("int")
+        repeated = self.stored(
             counted.groupBy("token")
             .agg(F.sum("texts").alias("texts"))
             .where(F.col("texts") > FREQUENT_FROM)
-            .orderBy(F.desc("texts"), "token")
-            .limit(MOST_FREQUENT)
+            .select("token", step.alias("step")),
+            "repeated",
         )
+        lowest, room = None, FREQUENT_ROOM
+        for row in repeated.groupBy("step").count().orderBy(F.desc("step")).collect():
+            room -= row["count"]
+            if room < 0:
+                break
+            lowest = row["step"]
+        top = repeated.where(F.col("step") >= F.lit(lowest))
         tokens = top.select("token").toArrow()["token"].to_numpy()
         return np.sort(tokens.astype(np.int64).view(np.uint64))
 

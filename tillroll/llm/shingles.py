@@ -17,12 +17,11 @@ BLOCK_BYTES = 1_000_000
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def _byte_values() -> np.ndarray:
-    """A fixed random 64-bit value per byte: 0 for white space, equal for both cases of a letter."""
-    values = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
+    """A value from 1 on per byte: 0 for white space, equal for both cases of a letter."""
+    values = np.arange(1, 257, dtype=np.uint64)
     values[list(WHITE_SPACE)] = 0
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     return values
@@ -30,16 +29,6 @@ def _byte_values() -> np.ndarray:
 
 _VALUES = _byte_values()
 _IS_SPACE = np.isin(np.arange(256), WHITE_SPACE)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
-
-
-def _power(base: int, count: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``count``; kept for later blocks."""
-    if len(_powers[base]) < count:
-        table = np.full(max(count, BLOCK_BYTES), base, np.uint64)
-        table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base][:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,8 +38,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+# A random factor per place in a word; later places have theirs computed when they are met.
+_FACTORS = mix(np.arange(1, 4097, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def _factors(places: np.ndarray) -> np.ndarray:
+    """The factor of each place, counted from 0."""
+    if not len(places) or int(places.max()) < len(_FACTORS):
+        return _FACTORS[places]
+    return mix((places.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+
+
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of the texts; also return where each text's words begin."""
+    """Hash every word of the texts; also return where each text's words begin.
+
+    A hash sums the bytes' values, each times the random factor of its place. Two different
+    words collide with a probability below 2**-55, whatever their length.
+    """
     inside = ~_IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -60,8 +64,10 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), bounds
-    sums = np.add.reduceat(_VALUES[data] * _power(_BASE, len(data)), starts)
-    return mix(sums * _power(_INVERSE, len(data))[starts]), bounds
+    # Bytes before the first word are white space, which adds nothing.
+    data = data[starts[0] :]
+    places = np.arange(len(data)) - np.repeat(starts - starts[0], np.diff(starts, append=starts[0] + len(data)))
+    return mix(np.add.reduceat(_VALUES[data] * _factors(places), starts - starts[0])), bounds
 
 
 def _block_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from tillroll import jobs
 from tillroll.plans.patterns import next_purchase
 from tillroll.session import work_dir
 from tillroll.sources.store import load_store
@@ -17,6 +18,18 @@ def tables():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plans as they are for tables too large to copy to every executor."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_following_sequences_writes_one_row_per_customer(spark, tables):
     earlier = set(os.listdir(work_dir(spark)))
     store = load_store(spark, tables)
@@ -27,3 +40,9 @@ def test_following_sequences_writes_one_row_per_customer(spark, tables):
     singles = store.products.select("subcategory").distinct().count()
     assert found > 0
     assert written <= store.delivery.select("cust_id").distinct().count() + singles + found
+
+
+def test_pairs_of_products_are_counted_by_number_not_by_name(spark, tables, without_broadcasts):
+    plan = plan_text(jobs.bought_together(spark, tables))
+    assert "hashpartitioning(first#" in plan
+    assert "hashpartitioning(product_" not in plan

@@ -46,3 +46,8 @@ def test_pairs_of_products_are_counted_by_number_not_by_name(spark, tables, with
     plan = plan_text(jobs.bought_together(spark, tables))
     assert "hashpartitioning(first#" in plan
     assert "hashpartitioning(product_" not in plan
+
+
+def test_product_names_join_the_sales_lines_last(spark, tables, without_broadcasts):
+    plan = plan_text(jobs.sales_lines(spark, tables))
+    assert plan.index("SortMergeJoin [product_id") < plan.index("SortMergeJoin [order_id")

@@ -51,3 +51,9 @@ def test_pairs_of_products_are_counted_by_number_not_by_name(spark, tables, with
 def test_product_names_join_the_sales_lines_last(spark, tables, without_broadcasts):
     plan = plan_text(jobs.sales_lines(spark, tables))
     assert plan.index("SortMergeJoin [product_id") < plan.index("SortMergeJoin [order_id")
+
+
+def test_numbered_lines_are_not_shuffled_again_for_their_offsets(spark, tables, without_broadcasts):
+    """Read from the top, the numbering comes before any shuffle of the lines."""
+    plan = plan_text(jobs.purchase_sequence(spark, tables))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("row_number()")]

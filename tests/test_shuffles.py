@@ -10,6 +10,7 @@ from tests.conftest import data_root
 from tillroll import jobs
 from tillroll.plans.patterns import next_purchase
 from tillroll.session import work_dir
+from tillroll.sources.load import split_by_key
 from tillroll.sources.store import load_store
 
 
@@ -57,3 +58,11 @@ def test_numbered_lines_are_not_shuffled_again_for_their_offsets(spark, tables,
     """Read from the top, the numbering comes before any shuffle of the lines."""
     plan = plan_text(jobs.purchase_sequence(spark, tables))
     assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("row_number()")]
+
+
+def test_rows_with_their_own_key_are_loaded_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(50)] + [(1, "v1"), (2, "w")], "k long, v string")
+    clean, _ = split_by_key(rows, "k")
+    plan = plan_text(clean)
+    assert "hashpartitioning" not in plan[: plan.index("LeftAnti")]
+    assert clean.count() == 49

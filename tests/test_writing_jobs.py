@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import glob
 import tempfile
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import table_set
+from tests.conftest import normalise, table_set
+from tillroll.operators.lines import order_facts
 from tillroll.plans.customers import new_customers_by_month
 from tillroll.plans.exports import cohort_export
 from tillroll.plans.revenue import monthly_revenue
@@ -85,6 +87,37 @@ def test_business_review_writes_every_report(spark, sf0001):
     assert spark.read.parquet(f"{out}/top_products").count() == listing["top_products"]
 
 
+def test_business_review_reads_every_line_and_order_once(spark, sf0001):
+    read = {"carts": spark.sparkContext.accumulator(0), "delivery": spark.sparkContext.accumulator(0)}
+    store = load_store(spark, sf0001)
+
+    def counted(table):
+        def count(order_id):
+            read[table].add(1)
+            return order_id
+
+        rows = getattr(store, table)
+        return rows.withColumn("order_id", F.udf(count)("order_id")).select(*rows.columns)
+
+    watched = replace(store, carts=counted("carts"), delivery=counted("delivery"))
+    business_review(watched, scratch("review-"))
+    assert read["carts"].value == store.carts.count()
+    assert read["delivery"].value == store.delivery.count()
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["segment_summary", "segment_comparison", "avg_lines_per_order", "avg_distinct_products_per_order", "monthly_kpis",
+     "customer_profile", "cohort_retention", "unmatched_rows", "state_monthly_trend"],
+)
+def test_reports_are_the_same_from_kept_order_facts(spark, report):
+    from tests.edge_rows import edge_store
+
+    store = edge_store(spark)
+    kept = replace(store, order_facts=order_facts(store, distinct_products=True))
+    assert normalise(REPORTS[report](kept).collect()) == normalise(REPORTS[report](store).collect())
+
+
 def test_stream_path_names_one_file_by_a_glob():
     assert stream_path("/data/x/store_carts.parquet") == "/data/x/[s]tore_carts.parquet"
     assert stream_path("/data/x/incoming/") == "/data/x/incoming/"
